@@ -28,12 +28,13 @@ def iso_date(col: str) -> str:
     return f"(CASE WHEN {col} IS NULL OR {col} IN ({TOKENS_SQL}) THEN NULL ELSE CAST(substr({col}, 1, 10) AS DATE) END)"
 
 
-def typed_games(table: str = "games") -> str:
-    """A SELECT giving the typed games input."""
+def typed_games(table: str = "games", extra: tuple[str, ...] = ()) -> str:
+    """A SELECT giving the typed games input from ``table`` (a name or a subquery)."""
+    more = "".join(f", {c}" for c in extra)
     return (
         f"SELECT game_id, {text('competition_id')} AS competition_id, season, "
         f"{iso_date('date')} AS date, home_club_id, away_club_id, "
-        f"{goals('home_club_goals')} AS home_club_goals, {goals('away_club_goals')} AS away_club_goals "
+        f"{goals('home_club_goals')} AS home_club_goals, {goals('away_club_goals')} AS away_club_goals{more} "
         f"FROM {table}"
     )
 

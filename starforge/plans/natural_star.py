@@ -166,11 +166,16 @@ DIM_COMPETITIONS_SQL = f"""
 SELECT DISTINCT competition_id, 'N/A' AS competition_name FROM ({_TYPED_GAMES})
 """
 
-FACT_MATCHES_SQL = f"""
+def fact_matches_sql(games_table: str) -> str:
+    """Reference SQL of the natural match fact over a raw games table or subquery."""
+    return f"""
 SELECT CAST(game_id AS VARCHAR) AS game_id, date, CAST(season AS VARCHAR) AS season, competition_id,
        CAST(home_club_id AS VARCHAR) AS home_club_id, CAST(away_club_id AS VARCHAR) AS away_club_id,
        home_club_goals, away_club_goals,
        CASE WHEN home_club_goals > away_club_goals THEN 'Home Win'
             WHEN home_club_goals < away_club_goals THEN 'Away Win' ELSE 'Draw' END AS result
-FROM ({_TYPED_GAMES})
+FROM ({sql_text.typed_games(games_table)})
 """
+
+
+FACT_MATCHES_SQL = fact_matches_sql("games")

@@ -218,8 +218,10 @@ SELECT {sql_text.text('competition_id')} AS competition_id, {sql_text.text('name
 FROM competitions
 """
 
-FACT_MATCH_SQL = f"""
-WITH g AS ({_TYPED_GAMES}),
+def fact_match_sql(games_table: str) -> str:
+    """Reference SQL of the surrogate match fact over a raw games table or subquery."""
+    return f"""
+WITH g AS ({sql_text.typed_games(games_table)}),
 s AS (SELECT season, row_number() OVER (ORDER BY season ASC NULLS LAST) AS season_id
       FROM (SELECT DISTINCT season FROM g)),
 t AS (SELECT date, row_number() OVER (ORDER BY date ASC NULLS LAST) AS date_id
@@ -230,6 +232,9 @@ FROM g LEFT JOIN s ON g.season IS NOT DISTINCT FROM s.season
        LEFT JOIN t ON g.date IS NOT DISTINCT FROM t.date
 """
 
+
+FACT_MATCH_SQL = fact_match_sql("games")
+
 FACT_MATCH_ENRICHED_SQL = f"""
 WITH g AS ({_TYPED_GAMES})
 SELECT g.game_id AS match_id, g.date AS match_date, CAST(g.season AS VARCHAR) AS season,

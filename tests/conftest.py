@@ -6,8 +6,10 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
+import time
 from collections import Counter
 
 import pytest
@@ -15,6 +17,11 @@ from pyspark.sql import SparkSession
 
 from starforge.session import DEFAULT_CONF
 
+# Spark hands timestamps to Python in the process time zone; pin it to UTC so
+# collected values compare equal to UTC values from other engines.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -65,6 +72,8 @@ def tmp_dir():
 def normalise(value):
     if isinstance(value, float):
         return round(value, 6)
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return value
 
 
