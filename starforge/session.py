@@ -59,3 +59,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, "starforge", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the Python functions Spark runs on executors.
+
+    Functions handed to ``mapInArrow`` or ``applyInPandas`` are pickled by
+    reference by default, which needs the package installed on every
+    executor. Registering their module by value makes each task carry the
+    code it needs, so the library also runs where it was not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
