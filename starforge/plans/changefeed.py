@@ -143,3 +143,11 @@ _MERGED_GAMES = f"""
 FACT_MATCHES_UPSERT_SQL = natural_star.fact_matches_sql(_MERGED_GAMES)
 
 SURROGATE_STAR_INCREMENTAL_SQL = surrogate_star.fact_match_sql(_MERGED_GAMES)
+
+RESULT_COUNTS_SQL = f"""
+SELECT competition_id, season,
+       CASE WHEN home_club_goals > away_club_goals THEN 'Home Win'
+            WHEN home_club_goals < away_club_goals THEN 'Away Win' ELSE 'Draw' END AS result,
+       count(*) AS games
+FROM ({GAME_UPDATES_LATEST_SQL}) GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ Layout of a staging folder::
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from starforge.operators import sinks
 from starforge.plans import pipelines
-from starforge.session import new_work_dir
+from starforge.session import new_work_dir, path_exists
 from starforge.sources import archives as A
 from starforge.sources import inputs
 from starforge.sources.tables import read_table
@@ -47,12 +48,10 @@ def pending_archives(listing: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], MANIFEST_SCHEMA)
-        raise
+    """The manifest folder's (path, ingested_at, member_count) rows; empty if it does not exist yet."""
+    if not path_exists(spark, manifest_dir):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.parquet(manifest_dir).select(*MANIFEST_SCHEMA.fieldNames())
 
 
 def stage_archives(spark: SparkSession, contents: DataFrame, stage_dir: str) -> None:
@@ -70,18 +69,26 @@ def ingest(spark: SparkSession, archives: DataFrame, manifest_dir: str, stage_di
            work_dir: str | None = None) -> DataFrame:
     """Ingest archives not yet in the manifest; return (path, member, row_count) per staged member.
 
-    ``archives`` has path, modification_time, length and content. The report
-    is written before the manifest changes and returned read back, so it does
-    not change when the manifest does.
+    ``archives`` has path, modification_time, length and content. Every step
+    can be repeated: the pending set is fixed in ``work_dir`` the first time,
+    staging overwrites each archive's partitions, the report is overwritten,
+    and the manifest rows of this run go to their own partition, also by
+    overwrite. Running again with the same ``work_dir`` after a stop
+    therefore finishes the same run without staging or recording anything
+    twice; a new run skips everything the manifest already holds.
     """
-    work_dir = work_dir or new_work_dir(spark, "ingest-report")
-    pending = pending_archives(archives, read_manifest(spark, manifest_dir))
-    pending = _persist_listing(spark, pending.withColumn("archive", archive_key()), os.path.join(work_dir, "pending"))
+    work_dir = work_dir or new_work_dir(spark, "ingest")
+    pending_dir = os.path.join(work_dir, "pending")
+    if not path_exists(spark, os.path.join(pending_dir, "_SUCCESS")):
+        listing = pending_archives(archives, read_manifest(spark, manifest_dir)).withColumn("archive", archive_key())
+        listing.write.mode("overwrite").parquet(pending_dir)
+    pending = spark.read.parquet(pending_dir)
     contents = archives.select("path", "content").join(pending.select("path"), "path", "left_semi")
     stage_archives(spark, contents, stage_dir)
 
     listed = A.members(contents).where("is_input").select("path", "member")
-    staged = spark.read.parquet(stage_dir).join(pending.select("archive"), "archive", "left_semi")
+    staged = spark.read.parquet(stage_dir).join(pending.select("archive"), "archive", "left_semi") \
+        if path_exists(spark, stage_dir) else spark.createDataFrame([], "path string, member string, archive string")
     counts = staged.groupBy("path", "member").agg(F.count(F.lit(1)).alias("row_count"))
     report = listed.join(counts, ["path", "member"], "left").select(
         "path", "member", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
@@ -94,21 +101,23 @@ def ingest(spark: SparkSession, archives: DataFrame, manifest_dir: str, stage_di
     processed = pending.select("path").join(done, "path", "left").select(
         "path", F.current_timestamp().alias("ingested_at"),
         F.coalesce("member_count", F.lit(0)).cast("int").alias("member_count"),
+        F.lit(_run_id(work_dir)).alias("run"),
     )
-    processed.write.mode("append").parquet(manifest_dir)
+    (processed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run").parquet(manifest_dir))
     return report
 
 
-def _persist_listing(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write a small listing once and read it back, so later steps see a fixed set."""
-    df.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+def _run_id(work_dir: str) -> str:
+    return hashlib.sha1(work_dir.encode("utf-8")).hexdigest()[:16]
 
 
 def copy_manifest(spark: SparkSession, manifest: DataFrame, manifest_dir: str) -> None:
+    """Start a manifest folder from an existing manifest table (its own run partition)."""
     manifest.select(
-        "path", F.col("ingested_at").cast(T.TimestampType()), F.col("member_count").cast("int")
-    ).write.mode("overwrite").parquet(manifest_dir)
+        "path", F.col("ingested_at").cast(T.TimestampType()), F.col("member_count").cast("int"),
+        F.lit("initial").alias("run"),
+    ).write.mode("overwrite").partitionBy("run").parquet(manifest_dir)
 
 
 def latest_member_sources(archives: DataFrame, names: tuple[str, ...]) -> DataFrame:

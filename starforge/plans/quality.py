@@ -19,7 +19,7 @@ from starforge.operators.contracts import TableSpec, key_report, key_violations
 from starforge.operators.keys import broadcast_if_small
 from starforge.plans import natural_star, surrogate_star
 from starforge.plans.surrogate_star import load_clubs, load_competitions, load_games, load_players
-from starforge.session import new_work_dir
+from starforge.session import new_work_dir, path_exists
 from starforge.sources.tables import read_table
 
 GOAL_KINDS = ("null", "token", "whole", "whole_float", "invalid")
@@ -83,19 +83,12 @@ def split_games(spark: SparkSession, games: DataFrame, clubs: DataFrame, competi
     clean_dir = os.path.join(target_dir, "status=clean")
     quarantine_dir = os.path.join(target_dir, "status=quarantine")
     schema = checked.drop("status").schema
-    clean = spark.read.schema(schema).parquet(clean_dir) if _exists(spark, clean_dir) else spark.createDataFrame([], schema)
-    quarantine = (spark.read.schema(schema).parquet(quarantine_dir) if _exists(spark, quarantine_dir)
+    clean = spark.read.schema(schema).parquet(clean_dir) if path_exists(spark, clean_dir) else spark.createDataFrame([], schema)
+    quarantine = (spark.read.schema(schema).parquet(quarantine_dir) if path_exists(spark, quarantine_dir)
                   else spark.createDataFrame([], schema))
     return clean.drop("reason"), quarantine
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def orphan_references(fact: DataFrame, clubs: DataFrame, competitions: DataFrame) -> DataFrame:
     """Club and competition ids used by the fact that have no listing, with fact row counts.
 
@@ -391,3 +384,8 @@ SELECT source, count(*) AS rows,
        CAST(trunc(max(epoch_us(received_at) - epoch_us(updated_at)) / 1000000) AS BIGINT) AS max_lag_seconds
 FROM game_updates GROUP BY source
 """
+
+HOURLY_UPDATE_VOLUME_SQL = """
+SELECT CAST(date_trunc('hour', received_at) AS TIMESTAMP) AS window_start, source, count(*) AS rows
+FROM game_updates GROUP BY ALL
+"""

@@ -1,0 +1,80 @@
+"""Exactly-once results for ``foreachBatch`` sinks over plain Parquet.
+
+A micro-batch may run again after a failure or restart (Spark's guarantee
+for ``foreachBatch`` is at-least-once). To make a batch's effect happen once,
+each batch with id ``E`` writes a complete new version ``v=E`` of its result
+table, computed from the newest version committed *before* ``E``, and then
+records ``E`` as committed. Running batch ``E`` again recomputes the same
+version from the same input, so it changes nothing; a stop before the commit
+leaves the previous version current.
+
+With a table format that has ``MERGE`` (Delta Lake, Iceberg) the same
+batches would merge in place; this keeps the guarantee with Parquet alone.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class EpochTable:
+    """A result table stored as one Parquet version per committed micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    # -- file system helpers (Hadoop FS, so any shared storage works) --------
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _commit_dir(self) -> str:
+        return os.path.join(self.root, "_committed")
+
+    def committed(self) -> list[int]:
+        fs, p = self._fs_path(self._commit_dir())
+        if not fs.exists(p):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+
+    def latest(self, before: int | None = None) -> int | None:
+        epochs = [e for e in self.committed() if before is None or e < before]
+        return epochs[-1] if epochs else None
+
+    def version_path(self, epoch: int) -> str:
+        return os.path.join(self.root, f"v={epoch}")
+
+    def read(self, epoch: int | None) -> DataFrame:
+        if epoch is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.version_path(epoch))
+
+    def current(self) -> DataFrame:
+        """The newest committed version."""
+        return self.read(self.latest())
+
+    def before(self, epoch: int) -> DataFrame:
+        """The version a batch with id ``epoch`` builds on."""
+        return self.read(self.latest(before=epoch))
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(epoch))
+
+    def commit(self, epoch: int) -> None:
+        fs, p = self._fs_path(os.path.join(self._commit_dir(), str(epoch)))
+        fs.create(p, True).close()
+
+    def is_committed(self, epoch: int) -> bool:
+        return epoch in self.committed()
+
+    def initialise(self, df: DataFrame) -> None:
+        """Write and commit the starting version (epoch -1) if the table has none."""
+        if self.latest() is None:
+            self.write(df, -1)
+            self.commit(-1)
