@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from starforge.functions import columns as C
 from starforge.functions import sql_text
+from starforge.operators import graph, runs
 from starforge.operators.keys import broadcast_if_small, dense_keys
 from starforge.plans import natural_star, surrogate_star
 from starforge.plans.surrogate_star import load_clubs, load_competitions, load_games, load_players
@@ -202,6 +203,25 @@ def dense_club_keys(clubs: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def club_match_components(games: DataFrame) -> DataFrame:
+    """Clubs grouped by having played each other: component id (smallest club id) and size."""
+    vertices = games.select(F.explode(F.array("home_club_id", "away_club_id")).alias("vertex")).where(
+        F.col("vertex").isNotNull()
+    )
+    edges = graph.undirected_edges(games, "home_club_id", "away_club_id")
+    comps = graph.component_sizes(graph.connected_components(vertices, edges))
+    return comps.select(F.col("vertex").alias("club_id"), F.col("component").alias("component_id"),
+                        "component_size")
+
+
+def club_unbeaten_runs(games: DataFrame) -> DataFrame:
+    """Per club: scored matches and the longest run of consecutive matches without a defeat."""
+    sides = club_sides(scored_games(games))
+    result = runs.longest_runs(sides, "club_id", "date", "game_id",
+                               F.col("goals_for") >= F.col("goals_against"))
+    return result.select("club_id", F.col("events").alias("matches"), F.col("longest").alias("longest_unbeaten"))
+
+
 # ---- approximate reports ----------------------------------------------------
 
 def approx_distinct_opponents(games: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -296,6 +316,14 @@ def dense_club_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dense_club_keys(load_clubs(spark, base_dir), load_games(spark, base_dir))
 
 
+def club_match_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return club_match_components(read_table(spark, base_dir, "games"))
+
+
+def club_unbeaten_runs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return club_unbeaten_runs(load_games(spark, base_dir))
+
+
 def approx_distinct_opponents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_distinct_opponents(load_games(spark, base_dir))
 
@@ -410,3 +438,19 @@ SELECT club_id, row_number() OVER (ORDER BY club_id) AS club_key,
        club_id IN (SELECT club_id FROM clubs WHERE club_id IS NOT NULL) AS in_clubs
 FROM ids WHERE club_id IS NOT NULL
 """
+
+CLUB_UNBEATEN_RUNS_SQL = f"""
+WITH sides AS (
+  SELECT home_club_id AS club_id, date, game_id, home_club_goals < away_club_goals AS lost FROM {_SCORED}
+  WHERE home_club_id IS NOT NULL
+  UNION ALL
+  SELECT away_club_id, date, game_id, away_club_goals < home_club_goals FROM {_SCORED}
+  WHERE away_club_id IS NOT NULL),
+numbered AS (SELECT *, sum(CASE WHEN lost THEN 1 ELSE 0 END)
+                         OVER (PARTITION BY club_id ORDER BY date, game_id ROWS UNBOUNDED PRECEDING) AS losses
+             FROM sides),
+runs AS (SELECT club_id, losses, sum(CASE WHEN lost THEN 0 ELSE 1 END) AS len FROM numbered GROUP BY ALL)
+SELECT r.club_id, m.matches, max(r.len) AS longest_unbeaten
+FROM runs r JOIN (SELECT club_id, count(*) AS matches FROM sides GROUP BY club_id) m USING (club_id)
+GROUP BY r.club_id, m.matches
+"""
