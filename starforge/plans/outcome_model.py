@@ -17,6 +17,7 @@ scored match and applied to every match without a score.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -29,7 +30,6 @@ from starforge.plans.analytics import club_sides
 from starforge.plans.surrogate_star import load_games
 
 LABELS = ("Home Win", "Draw", "Away Win")
-FORM = ("ppg", "gdpg", "win_share", "played")
 
 
 def club_form(games: DataFrame) -> DataFrame:
@@ -101,35 +101,46 @@ def _label(games: DataFrame) -> DataFrame:
     return games.withColumn("label", F.when(result == LABELS[0], 0.0).when(result == LABELS[1], 1.0).otherwise(2.0))
 
 
-def train(games: DataFrame, max_iter: int = 60, reg: float = 0.01) -> PipelineModel:
-    """Fit the outcome model on every scored match of ``games``."""
-    data, cols = features(games)
-    scored = _label(data.where(C.scored("home_club_goals", "away_club_goals")))
+def _fit(scored: DataFrame, cols: list[str], max_iter: int, reg: float) -> PipelineModel:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
         LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg, labelCol="label"),
     ])
-    return pipeline.fit(scored)
+    return pipeline.fit(_label(scored))
 
 
-def predict(model: PipelineModel, games: DataFrame, rows: DataFrame) -> DataFrame:
-    """Predicted label and class probabilities for ``rows`` (games rows), using history from ``games``."""
-    data, _ = features(games)
-    wanted = data.join(rows.select("game_id"), "game_id", "left_semi")
-    scored = model.transform(wanted)
+def train(games: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
+    """Fit the outcome model on every scored match of ``games``."""
+    data, cols = features(games)
+    return _fit(data.where(C.scored("home_club_goals", "away_club_goals")), cols, max_iter, reg)
+
+
+def _predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     probs = vector_to_array("probability")
-    return scored.select(
+    return model.transform(rows).select(
         "game_id", "date", "competition_id", "home_club_id", "away_club_id",
         F.element_at(F.array(*[F.lit(x) for x in LABELS]), F.col("prediction").cast("int") + 1).alias("predicted_result"),
         probs[0].alias("p_home_win"), probs[1].alias("p_draw"), probs[2].alias("p_away_win"),
     )
 
 
-def match_outcome_model(games: DataFrame) -> DataFrame:
-    """Train on scored matches and predict every match that has no score yet."""
-    model = train(games)
-    scheduled = games.where(F.col("home_club_goals").isNull() | F.col("away_club_goals").isNull())
-    return predict(model, games, scheduled)
+def predict(model: PipelineModel, games: DataFrame, rows: DataFrame) -> DataFrame:
+    """Predicted label and class probabilities for ``rows`` (games rows), using history from ``games``."""
+    data, _ = features(games)
+    return _predictions(model, data.join(rows.select("game_id"), "game_id", "left_semi"))
+
+
+def match_outcome_model(games: DataFrame, max_iter: int = 50, reg: float = 0.01) -> DataFrame:
+    """Train on scored matches and predict every match that has no score yet.
+
+    The feature table is built once and kept (memory, spilling to disk) for
+    the optimiser's passes and the predictions.
+    """
+    data, cols = features(games)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    model = _fit(data.where(C.scored("home_club_goals", "away_club_goals")), cols, max_iter, reg)
+    scheduled = data.where(F.col("home_club_goals").isNull() | F.col("away_club_goals").isNull())
+    return _predictions(model, scheduled)
 
 
 def match_outcome_model_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,22 +15,18 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starforge.functions import columns as C
 from starforge.plans import natural_star
 from starforge.plans.changefeed import DELETE_OP, GAME_COLUMNS
-from starforge.session import new_work_dir, ship_with_tasks
+from starforge.session import new_work_dir
 from starforge.sources import inputs
 from starforge.sources.tables import read_table, table_path
 from starforge.streaming.snapshots import EpochTable
 
-ship_with_tasks(__name__)
-
 LATEST_SCHEMA = T.StructType([
     T.StructField("game_id", T.LongType()),
     T.StructField("competition_id", T.StringType()),
@@ -259,57 +255,48 @@ def hourly_update_volume_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- latest state with an event-time watermark -----------------------------
 
-_STATE_SCHEMA = "updated_us long"
 _VERSION_FIELDS = ["game_id", "updated_at", "op", *[c for c in GAME_COLUMNS if c != "game_id"]]
 
 
-def _keep_newest(retention_ms: int):
-    """Per game: emit a version only when it is newer than the one kept in state.
+def within_watermark(feed: DataFrame, delay: str = "3 days") -> DataFrame:
+    """Feed rows minus repeats and minus rows older than the event-time watermark.
 
-    State is one timestamp per game. Once the watermark passes the kept
-    version's time plus ``retention_ms``, the state is dropped; any row for
-    that game older than the watermark is discarded by Spark before it gets
-    here, so the state stays bounded.
+    The watermark trails the newest ``updated_at`` seen by ``delay``. Spark
+    drops a row whose ``updated_at`` is already behind it as too late, and
+    forgets the (game_id, updated_at) pairs it used to drop repeats once the
+    watermark passes them, so the operator's state stays bounded.
     """
-    def fn(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        kept = state.get[0] if state.exists else None
-        best = None
-        for pdf in frames:
-            if len(pdf):
-                top = pdf.sort_values("updated_at").iloc[-1]
-                if best is None or top["updated_at"] > best["updated_at"]:
-                    best = top
-        if best is None:
-            return
-        best_us = int(pd.Timestamp(best["updated_at"]).value // 1000)
-        if kept is not None and best_us <= kept:
-            return
-        state.update((best_us,))
-        state.setTimeoutTimestamp(best_us // 1000 + retention_ms)
-        yield pd.DataFrame([best[_VERSION_FIELDS].to_dict()])
-    return fn
-
-
-def newest_within_watermark(feed: DataFrame, delay: str = "3 days", retention_ms: int = 3 * 86_400_000) -> DataFrame:
-    """Newest version per game, dropping rows whose updated_at is older than the watermark."""
-    schema = feed.select(*_VERSION_FIELDS).schema
     return (
         feed.where(F.col("game_id").isNotNull())
         .select(*_VERSION_FIELDS)
         .withWatermark("updated_at", delay)
-        .groupBy("game_id")
-        .applyInPandasWithState(_keep_newest(retention_ms), schema, _STATE_SCHEMA, "update",
-                                GroupStateTimeout.EventTimeTimeout)
+        .dropDuplicatesWithinWatermark(["game_id", "updated_at"])
     )
 
 
+def newest_merge_sink(state: EpochTable):
+    """foreachBatch sink: keep, per game, the newer of the stored version and the batch's newest."""
+    values = [c for c in GAME_COLUMNS if c != "game_id"]
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        if state.is_committed(epoch):
+            return
+        candidates = typed_versions(
+            batch.groupBy("game_id").agg(F.max(F.struct("updated_at", "op", *values)).alias("v"))
+            .select("game_id", "v.*")
+        )
+        merged = state.before(epoch).unionByName(candidates).groupBy("game_id").agg(
+            F.max(F.struct("updated_at", *[c for c in LATEST_SCHEMA.fieldNames() if c not in ("game_id", "updated_at")]))
+            .alias("v")
+        ).select("game_id", "v.*")
+        state.write(merged, epoch)
+        state.commit(epoch)
+    return sink
+
+
 def run_latest_with_watermark(spark: SparkSession, feed: DataFrame, root: str, delay: str = "3 days") -> EpochTable:
     state = EpochTable(spark, os.path.join(root, "latest"), LATEST_SCHEMA)
-    writer = newest_within_watermark(feed, delay).writeStream.outputMode("update").foreachBatch(
-        latest_state_sink(state))
+    writer = within_watermark(feed, delay).writeStream.outputMode("append").foreachBatch(newest_merge_sink(state))
     _run(writer, os.path.join(root, "checkpoint"))
     return state
 
