@@ -45,11 +45,25 @@ def goal_text_profile(raw_games: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ("missing_club", "unknown_club", "unknown_competition")
 
 
-def _flag_known(df: DataFrame, ref: DataFrame, df_key: str, ref_key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether ``df_key`` appears in ``ref_key`` (exact match)."""
-    ids = ref.select(F.col(ref_key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    ids = broadcast_if_small(ids.withColumn(flag, F.lit(True)))
-    return df.join(ids, df[df_key] == ids["_ref"], "left").drop("_ref").fillna(False, subset=[flag])
+def unknown_references(used: DataFrame, listed: DataFrame) -> DataFrame:
+    """Distinct non-NULL values of ``used._ref`` that are absent from ``listed._ref``.
+
+    Both sides are reduced to distinct ids before the anti join, so the fact
+    rows themselves never meet the (possibly large) listing.
+    """
+    used = used.where(F.col("_ref").isNotNull()).distinct()
+    listed = listed.where(F.col("_ref").isNotNull())
+    return used.join(listed, "_ref", "left_anti")
+
+
+def _flag(df: DataFrame, unknown: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether ``key`` is one of the ``unknown`` ids.
+
+    The unknown ids are few in a healthy export, so they are broadcast after a
+    row-count check; a large set falls back to a shuffle join.
+    """
+    marked = broadcast_if_small(unknown.withColumn(flag, F.lit(True)))
+    return df.join(marked, df[key] == marked["_ref"], "left").drop("_ref").fillna(False, subset=[flag])
 
 
 def games_with_reason(games: DataFrame, clubs: DataFrame, competitions: DataFrame) -> DataFrame:
@@ -58,15 +72,19 @@ def games_with_reason(games: DataFrame, clubs: DataFrame, competitions: DataFram
     Checks in order: a NULL club id, a club id not in clubs, a competition id
     not exactly in competitions.
     """
-    g = _flag_known(games, clubs, "home_club_id", "club_id", "_home_known")
-    g = _flag_known(g, clubs, "away_club_id", "club_id", "_away_known")
-    g = _flag_known(g, competitions, "competition_id", "competition_id", "_comp_known")
+    used_clubs = games.select(F.explode(F.array("home_club_id", "away_club_id")).alias("_ref"))
+    bad_clubs = unknown_references(used_clubs, clubs.select(F.col("club_id").alias("_ref")))
+    bad_comps = unknown_references(games.select(F.col("competition_id").alias("_ref")),
+                                   competitions.select(F.col("competition_id").alias("_ref")))
+    g = _flag(games, bad_clubs, "home_club_id", "_home_unknown")
+    g = _flag(g, bad_clubs, "away_club_id", "_away_unknown")
+    g = _flag(g, bad_comps, "competition_id", "_comp_unknown")
     reason = (
         F.when(F.col("home_club_id").isNull() | F.col("away_club_id").isNull(), "missing_club")
-        .when(~F.col("_home_known") | ~F.col("_away_known"), "unknown_club")
-        .when(~F.col("_comp_known"), "unknown_competition")
+        .when(F.col("_home_unknown") | F.col("_away_unknown"), "unknown_club")
+        .when(F.col("competition_id").isNull() | F.col("_comp_unknown"), "unknown_competition")
     )
-    return g.withColumn("reason", reason).drop("_home_known", "_away_known", "_comp_known")
+    return g.withColumn("reason", reason).drop("_home_unknown", "_away_unknown", "_comp_unknown")
 
 
 def split_games(spark: SparkSession, games: DataFrame, clubs: DataFrame, competitions: DataFrame,
