@@ -72,6 +72,23 @@ def club_season_table(games: DataFrame) -> DataFrame:
     )
 
 
+def competition_season_standings(games: DataFrame) -> DataFrame:
+    """Final position of every club in each competition and season.
+
+    Ranked by points, then goal difference, then goals scored, then the lower
+    club id. The ranking window runs over the league table, which already has
+    one row per club, so a competition's window holds its clubs, not its games.
+    """
+    table = club_season_table(games).withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+    order = Window.partitionBy("competition_id", "season").orderBy(
+        F.col("points").desc(), F.col("goal_difference").desc(), F.col("goals_for").desc(), F.col("club_id").asc()
+    )
+    return table.select(
+        "competition_id", "season", F.row_number().over(order).cast(T.IntegerType()).alias("position"),
+        "club_id", "played", "points", "goal_difference", "goals_for",
+    )
+
+
 def home_advantage_by_season(games: DataFrame) -> DataFrame:
     """Share of home wins, draws and away wins and mean goals per side, per season."""
     s = scored_games(games)
@@ -280,6 +297,10 @@ def club_season_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return club_season_table(load_games(spark, base_dir))
 
 
+def competition_season_standings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return competition_season_standings(load_games(spark, base_dir))
+
+
 def home_advantage_by_season_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return home_advantage_by_season(load_games(spark, base_dir))
 
@@ -454,3 +475,13 @@ SELECT r.club_id, m.matches, max(r.len) AS longest_unbeaten
 FROM runs r JOIN (SELECT club_id, count(*) AS matches FROM sides GROUP BY club_id) m USING (club_id)
 GROUP BY r.club_id, m.matches
 """
+
+COMPETITION_SEASON_STANDINGS_SQL = f"""
+WITH t AS ({CLUB_SEASON_TABLE_SQL})
+SELECT competition_id, season,
+       CAST(row_number() OVER (PARTITION BY competition_id, season
+                               ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC, club_id) AS INTEGER)
+         AS position,
+       club_id, played, points, goals_for - goals_against AS goal_difference, goals_for
+FROM t
+"""
