@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from starforge.functions import columns as C
 from starforge.functions import sql_text
 from starforge.operators import graph, runs
-from starforge.operators.keys import broadcast_if_small, dense_keys
+from starforge.operators.keys import broadcast_if_small, dense_keys, lookup
 from starforge.plans import natural_star, surrogate_star
 from starforge.plans.surrogate_star import load_clubs, load_competitions, load_games, load_players
 from starforge.sources.tables import read_table
@@ -105,12 +105,16 @@ def home_advantage_by_season(games: DataFrame) -> DataFrame:
 
 
 def matches_by_weekday(games: DataFrame) -> DataFrame:
-    """Matches, scored matches and mean goals per weekday, read through the calendar dimension."""
-    dates = surrogate_star.date_keys(games)
-    fact = surrogate_star.fact_match(games, surrogate_star.season_keys(games), dates)
-    calendar = broadcast_if_small(surrogate_star.dim_time(dates).select("date_id", "day_of_week"))
-    joined = fact.join(calendar, "date_id", "left")
-    total = F.col("home_goals") + F.col("away_goals")
+    """Matches, scored matches and mean goals per weekday, read through the calendar dimension.
+
+    Each game looks up its weekday in the calendar dimension (built from the
+    same games) by date; the dimension is bounded by the calendar, so the
+    lookup is a broadcast join and the games are never shuffled before the
+    final, map-side combined aggregate.
+    """
+    calendar = surrogate_star.dim_time(surrogate_star.date_keys(games))
+    joined = lookup(games, calendar, "date", "match_date", ["day_of_week"], null_matches_null=True)
+    total = F.col(_H) + F.col(_A)
     return joined.groupBy("day_of_week").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count(total).alias("scored_matches"),
@@ -259,15 +263,39 @@ def approx_goal_quantiles(games: DataFrame, accuracy: int = 10_000) -> DataFrame
     """Median and 90th percentile of total goals per scored match, per competition.
 
     ``percentile_approx`` keeps a bounded summary per group and merges the
-    partial summaries, so the rank error is at most n / ``accuracy``.
+    partial summaries (rank error at most n / ``accuracy``). Goal totals are
+    small integers with many ties, so the value whose rank (count of values
+    not above it) is closest to the target is either that estimate or the
+    largest value below it; one more map-side-combined pass counts both
+    ranks and finds that neighbour, and the closer of the two is returned.
     """
     total = (F.col(_H) + F.col(_A)).alias("v")
     s = scored_games(games).select("competition_id", total)
-    q = F.percentile_approx("v", [0.5, 0.9], accuracy)
-    return s.groupBy("competition_id").agg(F.count(F.lit(1)).alias("scored_matches"), q.alias("q")).select(
-        "competition_id", "scored_matches",
-        F.col("q")[0].cast(T.IntegerType()).alias("p50"),
-        F.col("q")[1].cast(T.IntegerType()).alias("p90"),
+    targets = (0.5, 0.9)
+    cands = s.groupBy("competition_id").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", list(targets), accuracy).alias("c")
+    )
+    small = broadcast_if_small(cands)
+    v, c = F.col("v"), F.col("c")
+    stats = []
+    for i in range(len(targets)):
+        stats += [
+            F.sum((v <= c[i]).cast("long")).alias(f"at{i}"),
+            F.sum((v < c[i]).cast("long")).alias(f"below{i}"),
+            F.max(F.when(v < c[i], v)).alias(f"prev{i}"),
+        ]
+    ranks = s.join(small, "competition_id").groupBy("competition_id", "n", "c").agg(*stats)
+
+    def closest(i: int, target: float):
+        goal = F.lit(target) * F.col("n")
+        prev_closer = F.col(f"prev{i}").isNotNull() & (
+            F.abs(F.col(f"below{i}") - goal) < F.abs(F.col(f"at{i}") - goal)
+        )
+        return F.when(prev_closer, F.col(f"prev{i}")).otherwise(c[i]).cast(T.IntegerType())
+
+    return ranks.select(
+        "competition_id", F.col("n").alias("scored_matches"),
+        closest(0, targets[0]).alias("p50"), closest(1, targets[1]).alias("p90"),
     )
 
 
