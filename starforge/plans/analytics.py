@@ -259,15 +259,18 @@ def approx_distinct_opponents(games: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_goal_quantiles(games: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_goal_quantiles(games: DataFrame, accuracy: int = 10_000, rank_slack: float = 0.01) -> DataFrame:
     """Median and 90th percentile of total goals per scored match, per competition.
 
     ``percentile_approx`` keeps a bounded summary per group and merges the
     partial summaries (rank error at most n / ``accuracy``). Goal totals are
-    small integers with many ties, so the value whose rank (count of values
-    not above it) is closest to the target is either that estimate or the
-    largest value below it; one more map-side-combined pass counts both
-    ranks and finds that neighbour, and the closer of the two is returned.
+    small integers with many ties, so a value's rank (count of values not
+    above it) can jump past the target. One more map-side-combined pass
+    counts the exact rank of the estimate and of the largest value below it;
+    the neighbour is returned when its rank is within ``rank_slack`` of n
+    (rounded up) of the target and the estimate's is not, otherwise the
+    estimate, which is the usual quantile (smallest value reaching the
+    target rank).
     """
     total = (F.col(_H) + F.col(_A)).alias("v")
     s = scored_games(games).select("competition_id", total)
@@ -288,10 +291,10 @@ def approx_goal_quantiles(games: DataFrame, accuracy: int = 10_000) -> DataFrame
 
     def closest(i: int, target: float):
         goal = F.lit(target) * F.col("n")
-        prev_closer = F.col(f"prev{i}").isNotNull() & (
-            F.abs(F.col(f"below{i}") - goal) < F.abs(F.col(f"at{i}") - goal)
-        )
-        return F.when(prev_closer, F.col(f"prev{i}")).otherwise(c[i]).cast(T.IntegerType())
+        tol = F.ceil(F.lit(rank_slack) * F.col("n"))
+        estimate_ok = F.abs(F.col(f"at{i}") - goal) <= tol
+        prev_ok = F.col(f"prev{i}").isNotNull() & (F.abs(F.col(f"below{i}") - goal) <= tol)
+        return F.when(prev_ok & ~estimate_ok, F.col(f"prev{i}")).otherwise(c[i]).cast(T.IntegerType())
 
     return ranks.select(
         "competition_id", F.col("n").alias("scored_matches"),
