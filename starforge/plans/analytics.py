@@ -245,15 +245,23 @@ def club_unbeaten_runs(games: DataFrame) -> DataFrame:
 
 # ---- approximate reports ----------------------------------------------------
 
+def _appearances(games: DataFrame) -> DataFrame:
+    """(club_id, opponent) once per games row a club appears in, home or away.
+
+    A game whose two club ids are equal is one appearance, not two.
+    """
+    home = F.col("home_club_id")
+    away = F.col("away_club_id")
+    away_side = F.when(home.isNull() | (home != away), F.struct(away.alias("club_id"), home.alias("opponent")))
+    sides = F.filter(
+        F.array(F.struct(home.alias("club_id"), away.alias("opponent")), away_side), lambda x: x.isNotNull()
+    )
+    return games.select(F.inline(sides)).where(F.col("club_id").isNotNull())
+
+
 def approx_distinct_opponents(games: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Matches and an estimate of distinct opponents per club (HyperLogLog++, ``rsd`` error)."""
-    sides = games.select(
-        F.inline(F.array(
-            F.struct(F.col("home_club_id").alias("club_id"), F.col("away_club_id").alias("opponent")),
-            F.struct(F.col("away_club_id").alias("club_id"), F.col("home_club_id").alias("opponent")),
-        ))
-    ).where(F.col("club_id").isNotNull())
-    return sides.groupBy("club_id").agg(
+    return _appearances(games).groupBy("club_id").agg(
         F.count(F.lit(1)).alias("matches"),
         F.approx_count_distinct("opponent", rsd).cast(T.DoubleType()).alias("opponents_estimate"),
     )
@@ -310,9 +318,7 @@ def busiest_clubs(games: DataFrame, share: float = 0.005) -> DataFrame:
     of games is a scalar subquery that Spark runs once and inlines.
     """
     n_games = games.select(F.count(F.lit(1))).scalar()
-    appearances = games.select(
-        F.explode(F.array("home_club_id", "away_club_id")).alias("club_id")
-    ).where(F.col("club_id").isNotNull()).groupBy("club_id").agg(F.count(F.lit(1)).alias("appearances"))
+    appearances = _appearances(games).groupBy("club_id").agg(F.count(F.lit(1)).alias("appearances"))
     return appearances.where(F.col("appearances") >= F.lit(share) * n_games).select(
         "club_id", F.col("appearances").cast(T.DoubleType()).alias("appearances_estimate")
     )
