@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import columns as C
 from starforge.plans.surrogate_star import load_games
-from starforge.session import new_work_dir, ship_with_tasks
+from starforge.session import new_work_dir, path_exists, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -63,7 +63,16 @@ def day_chunks(matches: DataFrame, chunk_rows: int) -> list[tuple]:
     return chunks
 
 
-def _apply_chunk(k_factor: float, start: float):
+CHUNK_SCHEMA = (
+    "kind string, club_id long, rating double, matches long, game_id long, date date, "
+    "home_club_id long, away_club_id long, home_rating_before double, away_rating_before double, "
+    "home_expected double"
+)
+HISTORY_COLUMNS = ("game_id", "date", "home_club_id", "away_club_id", "home_rating_before",
+                   "away_rating_before", "home_expected")
+
+
+def _apply_chunk(k_factor: float, start: float, keep_history: bool):
     def apply(key, games: pd.DataFrame, ratings: pd.DataFrame) -> pd.DataFrame:
         rating = dict(zip(ratings["club_id"].tolist(), ratings["rating"].tolist()))
         played = dict(zip(ratings["club_id"].tolist(), ratings["matches"].tolist()))
@@ -72,44 +81,84 @@ def _apply_chunk(k_factor: float, start: float):
         away = games["away_club_id"].to_numpy()
         diff = games["home_club_goals"].to_numpy() - games["away_club_goals"].to_numpy()
         score = np.where(diff > 0, 1.0, np.where(diff < 0, 0.0, 0.5))
+        before_h, before_a, expected = [], [], []
         for h, a, s in zip(home.tolist(), away.tolist(), score.tolist()):
             rh, ra = rating.get(h, start), rating.get(a, start)
-            delta = k_factor * (s - 1.0 / (1.0 + 10.0 ** ((ra - rh) / 400.0)))
+            eh = 1.0 / (1.0 + 10.0 ** ((ra - rh) / 400.0))
+            delta = k_factor * (s - eh)
             rating[h], rating[a] = rh + delta, ra - delta
             played[h] = played.get(h, 0) + 1
             played[a] = played.get(a, 0) + 1
-        touched = set(home.tolist()) | set(away.tolist())
-        return pd.DataFrame({
-            "club_id": list(touched),
-            "rating": [rating[c] for c in touched],
+            if keep_history:
+                before_h.append(rh)
+                before_a.append(ra)
+                expected.append(eh)
+        touched = list(set(home.tolist()) | set(away.tolist()))
+        out = pd.DataFrame({
+            "kind": "rating", "club_id": touched, "rating": [rating[c] for c in touched],
             "matches": [played[c] for c in touched],
-        }, columns=["club_id", "rating", "matches"])
+        })
+        if keep_history:
+            hist = pd.DataFrame({
+                "kind": "match", "game_id": games["game_id"].to_numpy(), "date": games["date"].to_numpy(),
+                "home_club_id": home, "away_club_id": away, "home_rating_before": before_h,
+                "away_rating_before": before_a, "home_expected": expected,
+            })
+            out = pd.concat([out, hist], ignore_index=True)
+        out = out.reindex(columns=[f.split()[0] for f in CHUNK_SCHEMA.split(", ")])
+        out["date"] = out["date"].astype(object).where(out["date"].notna(), None)
+        return out
     return apply
 
 
-def elo_ratings(spark: SparkSession, games: DataFrame, work_dir: str, *, chunk_rows: int = CHUNK_ROWS,
-                k_factor: float = K_FACTOR, start: float = START_RATING) -> DataFrame:
-    """(club_id, rating, matches) after every rated match, applied in date then game_id order."""
+def _run(spark: SparkSession, games: DataFrame, work_dir: str, chunk_rows: int, k_factor: float, start: float,
+         keep_history: bool) -> tuple[DataFrame, DataFrame | None]:
     matches = rated_matches(games)
     ratings = spark.createDataFrame([], RATINGS_SCHEMA)
+    history_dir = os.path.join(work_dir, "history")
     for i, (lo, hi) in enumerate(day_chunks(matches, chunk_rows)):
         chunk = matches.where((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi)))
         clubs = chunk.select(F.explode(F.array("home_club_id", "away_club_id")).alias("club_id")).distinct()
         current = ratings.join(clubs, "club_id", "left_semi")
-        updated = (
+        result = (
             chunk.withColumn("_chunk", F.lit(i)).groupBy("_chunk")
             .cogroup(current.withColumn("_chunk", F.lit(i)).groupBy("_chunk"))
-            .applyInPandas(_apply_chunk(k_factor, start), RATINGS_SCHEMA)
+            .applyInPandas(_apply_chunk(k_factor, start, keep_history), CHUNK_SCHEMA)
         )
-        changed_dir = os.path.join(work_dir, f"changed-{i}")
-        updated.write.mode("overwrite").parquet(changed_dir)
-        updated = spark.read.parquet(changed_dir)
+        chunk_dir = os.path.join(work_dir, f"chunk-{i}")
+        result.write.mode("overwrite").parquet(chunk_dir)
+        result = spark.read.parquet(chunk_dir)
+        updated = result.where(F.col("kind") == "rating").select("club_id", "rating", "matches")
+        if keep_history:
+            result.where(F.col("kind") == "match").select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(
+                os.path.join(history_dir, f"chunk={i}"))
         folder = os.path.join(work_dir, f"ratings-{i}")
         ratings.join(updated.select("club_id"), "club_id", "left_anti").unionByName(updated) \
             .write.mode("overwrite").parquet(folder)
         ratings = spark.read.parquet(folder)
-    return ratings
+    history = None
+    if keep_history:
+        schema = spark.createDataFrame([], CHUNK_SCHEMA).select(*HISTORY_COLUMNS).schema
+        history = (spark.read.schema(schema).parquet(history_dir) if path_exists(spark, history_dir)
+                   else spark.createDataFrame([], schema))
+    return ratings, history
+
+
+def elo_ratings(spark: SparkSession, games: DataFrame, work_dir: str, *, chunk_rows: int = CHUNK_ROWS,
+                k_factor: float = K_FACTOR, start: float = START_RATING) -> DataFrame:
+    """(club_id, rating, matches) after every rated match, applied in date then game_id order."""
+    return _run(spark, games, work_dir, chunk_rows, k_factor, start, keep_history=False)[0]
+
+
+def elo_history(spark: SparkSession, games: DataFrame, work_dir: str, *, chunk_rows: int = CHUNK_ROWS,
+                k_factor: float = K_FACTOR, start: float = START_RATING) -> DataFrame:
+    """Every rated match with both clubs' ratings before it and the home side's expected score."""
+    return _run(spark, games, work_dir, chunk_rows, k_factor, start, keep_history=True)[1]
 
 
 def club_elo_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return elo_ratings(spark, load_games(spark, base_dir), new_work_dir(spark, "elo"))
+
+
+def club_elo_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return elo_history(spark, load_games(spark, base_dir), new_work_dir(spark, "elo-history"))

@@ -92,3 +92,21 @@ def test_elo_equals_sequential_python(spark, sf001, tmp_dir, chunk_rows):
     for club, (value, n) in got.items():
         assert n == played[club]
         assert math.isclose(value, rating[club], rel_tol=0, abs_tol=1e-6)
+
+
+def test_elo_history_gives_pre_match_ratings(spark, sf001, tmp_dir):
+    games = _games(spark, sf001)
+    hist = {r["game_id"]: r for r in ratings.elo_history(spark, games, tmp_dir, chunk_rows=500).collect()}
+    rows = sorted(ratings.rated_matches(games).collect(), key=lambda r: (r["date"], r["game_id"]))
+    assert set(hist) == {r["game_id"] for r in rows}
+    rating = {}
+    for r in rows:
+        h, a = r["home_club_id"], r["away_club_id"]
+        rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
+        got = hist[r["game_id"]]
+        assert math.isclose(got["home_rating_before"], rh, abs_tol=1e-6)
+        assert math.isclose(got["away_rating_before"], ra, abs_tol=1e-6)
+        eh = 1 / (1 + 10 ** ((ra - rh) / 400))
+        assert math.isclose(got["home_expected"], eh, abs_tol=1e-9)
+        s = 1.0 if r["home_club_goals"] > r["away_club_goals"] else 0.0 if r["home_club_goals"] < r["away_club_goals"] else 0.5
+        rating[h], rating[a] = rh + 20 * (s - eh), ra - 20 * (s - eh)
