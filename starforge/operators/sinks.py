@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.contracts import ContractViolation, TableSpec, conform, key_report
+from starforge.operators.keys import broadcast_if_small
 from starforge.session import new_work_dir
 
 log = logging.getLogger("starforge.sinks")
@@ -178,7 +179,7 @@ def merge_by_key(spark: SparkSession, table: str, spec: TableSpec, changes: Data
     same changes twice gives the same table.
     """
     current = spark.table(table)
-    keys = changes.select(*spec.key)
+    keys = broadcast_if_small(changes.select(*spec.key))
     kept = current.join(keys, list(spec.key), "left_anti")
     upserts = changes.where(~F.col(deleted)).select(*spec.column_names)
     merged = conform(kept.unionByName(upserts), spec)

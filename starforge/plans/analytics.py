@@ -113,7 +113,8 @@ def matches_by_weekday(games: DataFrame) -> DataFrame:
     final, map-side combined aggregate.
     """
     calendar = surrogate_star.dim_time(surrogate_star.date_keys(games))
-    joined = lookup(games, calendar, "date", "match_date", ["day_of_week"], null_matches_null=True)
+    joined = lookup(games, calendar, "date", "match_date", ["day_of_week"], null_matches_null=True,
+                    bounded_by_calendar=True)
     total = F.col(_H) + F.col(_A)
     return joined.groupBy("day_of_week").agg(
         F.count(F.lit(1)).alias("matches"),

@@ -65,13 +65,16 @@ def merged_games(games: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def fact_changes(updates: DataFrame) -> DataFrame:
-    """Feed turned into natural fact rows plus a ``_deleted`` flag, one row per game."""
+    """Feed turned into natural fact rows plus a ``_deleted`` flag, one row per game.
+
+    One pass over the newest versions: a deleted game keeps only its key (its
+    values are not converted), a live one is converted as a games row.
+    """
     latest = latest_versions(updates)
-    deleted = latest.select("game_id", (F.col("op") == DELETE_OP).alias("_deleted"))
-    live = latest.where(F.col("op") != DELETE_OP)
-    rows = natural_star.fact_matches(inputs.typed_games(live))
-    flags = deleted.select(F.col("game_id").cast("string").alias("game_id"), "_deleted")
-    return flags.join(rows, "game_id", "left")
+    live = F.col("op") != DELETE_OP
+    values = [F.col(c) if c == "game_id" else F.when(live, F.col(c)).alias(c) for c in GAME_COLUMNS]
+    flagged = latest.select(*values, (~live).alias("_deleted"))
+    return natural_star.fact_matches(inputs.typed_games(flagged, keep=("_deleted",)), keep=("_deleted",))
 
 
 # ---- jobs over a folder of raw exports -------------------------------------

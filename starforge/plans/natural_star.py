@@ -86,8 +86,11 @@ def dim_competitions(games: DataFrame) -> DataFrame:
     )
 
 
-def fact_matches(games: DataFrame) -> DataFrame:
-    """One row per game: text ids, date, season text, int goals and the result label."""
+def fact_matches(games: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per game: text ids, date, season text, int goals and the result label.
+
+    ``keep`` names extra columns of ``games`` to carry through unchanged.
+    """
     return games.select(
         C.id_text("game_id").alias("game_id"),
         "date",
@@ -98,6 +101,7 @@ def fact_matches(games: DataFrame) -> DataFrame:
         "home_club_goals",
         "away_club_goals",
         C.match_result("home_club_goals", "away_club_goals").alias("result"),
+        *keep,
     )
 
 

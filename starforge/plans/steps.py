@@ -84,7 +84,7 @@ def join_date_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each game's parsed date resolved to its date_id."""
     games = load_games(spark, base_dir)
     keyed = lookup(games.select("game_id", "date"), surrogate_star.date_keys(games), "date", "date",
-                   ["date_id"], null_matches_null=True)
+                   ["date_id"], null_matches_null=True, bounded_by_calendar=True)
     return keyed.select(F.col("game_id").alias("match_id"), "date", "date_id")
 
 
