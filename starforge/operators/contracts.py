@@ -120,23 +120,3 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
     return counts.where((F.col("copies") > 1) | F.col(key).isNull())
-
-
-def check_tables(tables: dict[str, tuple[DataFrame, TableSpec]]) -> None:
-    """Fail unless every table passes its key check and its type checks.
-
-    Runs before any target is touched. The type checks are the conforming
-    casts themselves, so the rows are scanned once per table: the key report
-    is computed over the conformed rows, which evaluates every cast and
-    length check on the way.
-    """
-    problems = []
-    for label, (df, spec) in tables.items():
-        report = key_report(conform(df, spec), spec.key, touch_all=True).first()
-        if report["duplicate_keys"] or report["null_keys"]:
-            problems.append(
-                f"{label}: {report['duplicate_keys']} repeated and {report['null_keys']} NULL "
-                f"value(s) of key ({', '.join(spec.key)})"
-            )
-    if problems:
-        raise ContractViolation("; ".join(problems))

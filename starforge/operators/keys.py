@@ -19,7 +19,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,10 +29,6 @@ from pyspark.sql import types as T
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_ROWS_CONF = "starforge.broadcast.maxRows"
 
-# Distinct calendar dates between the years 1 and 9999: the most rows a date
-# dimension can have, small enough to broadcast without counting.
-CALENDAR_MAX_ROWS = 3_652_059
-
 
 def distinct_members(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
     """Distinct values of ``cols``; NULL counts as one member."""
@@ -119,25 +115,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def null_safe_key_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                       how: str = "left") -> DataFrame:
-    """Join where a NULL key matches a NULL key (missing values are one member).
-
-    ``right_key`` is dropped from the output; the caller renames as needed.
-    """
-    cond: Column = left[left_key].eqNullSafe(right[right_key])
-    joined = left.join(right, cond, how)
-    return joined.drop(right[right_key])
-
-
 def lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str, attrs: Sequence[str],
            *, null_matches_null: bool = False, prefix: str = "", bounded_by_calendar: bool = False) -> DataFrame:
     """Left lookup of ``attrs`` from ``dim`` by key; unmatched rows get NULLs.
 
     The dimension is broadcast when a row-count check shows it is small, so
     the fact side is never shuffled; a dimension keyed by calendar date
-    (``bounded_by_calendar``) has a fixed bound and is broadcast without the
-    check. ``dim_key`` must be unique in ``dim`` (dimensions pass their key
+    (``bounded_by_calendar``) has a fixed bound (at most 3,652,059 dates in
+    the years 1 to 9999) and is broadcast without the check. ``dim_key`` must be unique in ``dim`` (dimensions pass their key
     check), so the lookup never adds rows.
     """
     renamed = dim.select(

@@ -22,9 +22,6 @@ from starforge.plans.surrogate_star import load_clubs, load_competitions, load_g
 from starforge.session import new_work_dir, path_exists
 from starforge.sources.tables import read_table
 
-GOAL_KINDS = ("null", "token", "whole", "whole_float", "invalid")
-
-
 def goal_text_profile(raw_games: DataFrame) -> DataFrame:
     """Every distinct raw goals spelling of both columns, its kind, parsed value and count."""
     cells = raw_games.select(F.explode(F.array("home_club_goals", "away_club_goals")).alias("raw_text"))
