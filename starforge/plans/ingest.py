@@ -113,11 +113,14 @@ def _run_id(work_dir: str) -> str:
 
 
 def copy_manifest(spark: SparkSession, manifest: DataFrame, manifest_dir: str) -> None:
-    """Start a manifest folder from an existing manifest table (its own run partition)."""
+    """Start a new manifest folder from an existing manifest table (its own run partition).
+
+    The folder must not exist yet.
+    """
     manifest.select(
         "path", F.col("ingested_at").cast(T.TimestampType()), F.col("member_count").cast("int"),
         F.lit("initial").alias("run"),
-    ).write.mode("overwrite").partitionBy("run").parquet(manifest_dir)
+    ).write.mode("errorifexists").partitionBy("run").parquet(manifest_dir)
 
 
 def latest_member_sources(archives: DataFrame, names: tuple[str, ...]) -> DataFrame:

@@ -89,12 +89,13 @@ def split_games(spark: SparkSession, games: DataFrame, clubs: DataFrame, competi
     """Write clean and quarantined games under ``target_dir`` in one pass; return both read back.
 
     Rows are written once, partitioned by status, so the reference checks run
-    a single time; ``clean`` and ``quarantine`` are the two partitions.
+    a single time; ``clean`` and ``quarantine`` are the two partitions. The
+    target folder must not exist yet.
     """
     checked = games_with_reason(games, clubs, competitions).withColumn(
         "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     )
-    checked.write.mode("overwrite").partitionBy("status").parquet(target_dir)
+    checked.write.mode("errorifexists").partitionBy("status").parquet(target_dir)
     clean_dir = os.path.join(target_dir, "status=clean")
     quarantine_dir = os.path.join(target_dir, "status=quarantine")
     schema = checked.drop("status").schema
