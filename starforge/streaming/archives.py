@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starforge.plans import ingest
 from starforge.session import new_work_dir
 from starforge.sources.tables import read_table
-from starforge.streaming.snapshots import EpochTable
+from starforge.streaming.snapshots import EpochLog
 
 
 def landing_folder_stream(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
@@ -37,20 +37,20 @@ def archive_table_stream(spark: SparkSession, folder: str, name: str = "landing_
     return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
-def ingest_sink(spark: SparkSession, report: EpochTable, manifest_dir: str, stage_dir: str, root: str):
+def ingest_sink(spark: SparkSession, report: EpochLog, manifest_dir: str, stage_dir: str, root: str):
     def sink(batch: DataFrame, epoch: int) -> None:
         if report.is_committed(epoch):
             return
         staged = ingest.ingest(spark, batch, manifest_dir, stage_dir, os.path.join(root, "runs", str(epoch)))
-        report.write(report.before(epoch).unionByName(staged), epoch)
+        report.write(staged, epoch)
         report.commit(epoch)
     return sink
 
 
 def run_archive_ingest(spark: SparkSession, archives: DataFrame, manifest_dir: str, stage_dir: str,
-                       root: str) -> EpochTable:
-    """Stage every new archive of the stream; return the table of staged members."""
-    report = EpochTable(spark, os.path.join(root, "report"), spark.createDataFrame([], ingest.REPORT_SCHEMA).schema)
+                       root: str) -> EpochLog:
+    """Stage every new archive of the stream; return the log of staged members."""
+    report = EpochLog(spark, os.path.join(root, "report"), spark.createDataFrame([], ingest.REPORT_SCHEMA).schema)
     q = (archives.writeStream.foreachBatch(ingest_sink(spark, report, manifest_dir, stage_dir, root))
          .option("checkpointLocation", os.path.join(root, "checkpoint"))
          .trigger(availableNow=True).start())
@@ -66,4 +66,9 @@ def stream_archive_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ingest.copy_manifest(spark, read_table(spark, base_dir, "ingest_manifest"), manifest_dir)
     report = run_archive_ingest(spark, archive_table_stream(spark, base_dir), manifest_dir,
                                 os.path.join(root, "stage"), root)
-    return report.current()
+    return staged_members(report)
+
+
+def staged_members(report: EpochLog) -> DataFrame:
+    """(path, member, row_count) of every member staged by the committed batches."""
+    return report.changes().drop("_epoch")

@@ -25,7 +25,8 @@ from starforge.plans.changefeed import DELETE_OP, GAME_COLUMNS
 from starforge.session import new_work_dir
 from starforge.sources import inputs
 from starforge.sources.tables import read_table, table_path
-from starforge.streaming.snapshots import EpochTable
+from starforge.operators.keys import broadcast_if_small
+from starforge.streaming.snapshots import EpochLog, EpochTable
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("game_id", T.LongType()),
@@ -72,10 +73,6 @@ def typed_versions(versions: DataFrame) -> DataFrame:
     return typed.select(*GAME_COLUMNS, "updated_at", (F.col("op") == DELETE_OP).alias("deleted"))
 
 
-def _replace_keys(previous: DataFrame, changed: DataFrame, key: str) -> DataFrame:
-    return previous.join(changed.select(key), key, "left_anti").unionByName(changed)
-
-
 def _run(query_builder, checkpoint: str):
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -85,27 +82,31 @@ def _run(query_builder, checkpoint: str):
 
 # ---- latest state of every game -------------------------------------------
 
-def latest_state_sink(state: EpochTable):
-    """foreachBatch sink: merge the batch's newest versions into the state table."""
+def latest_state_sink(state: EpochLog):
+    """foreachBatch sink: log the batch's newest versions of the games it changed."""
     def sink(batch: DataFrame, epoch: int) -> None:
         if state.is_committed(epoch):
             return
-        changed = typed_versions(batch)
-        state.write(_replace_keys(state.before(epoch), changed, "game_id"), epoch)
+        state.write(typed_versions(batch), epoch)
         state.commit(epoch)
     return sink
 
 
-def run_latest_state(spark: SparkSession, feed: DataFrame, root: str) -> EpochTable:
-    """Process the available feed into the latest-state table under ``root``."""
-    state = EpochTable(spark, os.path.join(root, "latest"), LATEST_SCHEMA)
+def run_latest_state(spark: SparkSession, feed: DataFrame, root: str) -> EpochLog:
+    """Process the available feed into the latest-state log under ``root``."""
+    state = EpochLog(spark, os.path.join(root, "latest"), LATEST_SCHEMA)
     writer = newest_versions(feed).writeStream.outputMode("update").foreachBatch(latest_state_sink(state))
     _run(writer, os.path.join(root, "checkpoint"))
     return state
 
 
-def live_games(state: EpochTable) -> DataFrame:
-    return state.current().where(~F.col("deleted")).drop("deleted")
+def current_state(state: EpochLog) -> DataFrame:
+    """The newest logged version of every game, deletes included (as ``deleted`` = true)."""
+    return state.newest("game_id", order=("updated_at", "_epoch"))
+
+
+def live_games(state: EpochLog) -> DataFrame:
+    return current_state(state).where(~F.col("deleted")).drop("deleted")
 
 
 def stream_game_updates_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,34 +126,39 @@ FACT_SCHEMA = T.StructType([
 ])
 
 
-def fact_upsert_sink(fact: EpochTable):
-    """foreachBatch sink: replace or insert changed games in the fact, remove deleted ones."""
+FACT_LOG_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("deleted", T.BooleanType())])
+
+
+def fact_upsert_sink(fact: EpochLog):
+    """foreachBatch sink: log the changed games' new fact rows (or their deletion)."""
     def sink(batch: DataFrame, epoch: int) -> None:
         if fact.is_committed(epoch):
             return
         changed = typed_versions(batch)
-        rows = natural_star.fact_matches(changed.where(~F.col("deleted")))
-        keys = changed.select(C.id_text("game_id").alias("game_id"))
-        kept = fact.before(epoch).join(keys, "game_id", "left_anti")
-        fact.write(kept.unionByName(rows), epoch)
+        fact.write(natural_star.fact_matches(changed, keep=("deleted",)), epoch)
         fact.commit(epoch)
     return sink
 
 
-def run_fact_upsert(spark: SparkSession, games: DataFrame, feed: DataFrame, root: str) -> EpochTable:
+def run_fact_upsert(spark: SparkSession, games: DataFrame, feed: DataFrame, root: str) -> EpochLog:
     """Start the fact from ``games`` and merge the streamed feed into it batch by batch."""
-    fact = EpochTable(spark, os.path.join(root, "fact_matches"), FACT_SCHEMA)
-    fact.initialise(natural_star.fact_matches(inputs.typed_games(games)))
+    fact = EpochLog(spark, os.path.join(root, "fact_matches"), FACT_LOG_SCHEMA)
+    fact.initialise(natural_star.fact_matches(inputs.typed_games(games)).withColumn("deleted", F.lit(False)))
     writer = newest_versions(feed).writeStream.outputMode("update").foreachBatch(fact_upsert_sink(fact))
     _run(writer, os.path.join(root, "checkpoint"))
     return fact
 
 
+def current_fact(fact: EpochLog) -> DataFrame:
+    """The fact as of the last committed batch: newest row per game, deleted games left out."""
+    return fact.newest("game_id").where(~F.col("deleted")).drop("deleted")
+
+
 def stream_fact_matches_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-fact")
     fact = run_fact_upsert(spark, read_table(spark, base_dir, "games"),
                            feed_stream(spark, base_dir, "game_updates.parquet"), root)
-    return fact.current()
+    return current_fact(fact)
 
 
 # ---- result tallies that follow each game's current version ---------------
@@ -164,7 +170,7 @@ def _group(df: DataFrame) -> DataFrame:
     )
 
 
-def result_counts_sink(state: EpochTable, counts: EpochTable):
+def result_counts_sink(state: EpochLog, counts: EpochTable):
     """foreachBatch sink: move each changed game from its old tally group to its new one."""
     keys = ["competition_id", "season", "result"]
 
@@ -172,8 +178,9 @@ def result_counts_sink(state: EpochTable, counts: EpochTable):
         if counts.is_committed(epoch):
             return
         changed = typed_versions(batch)
-        previous = state.before(epoch)
-        old = _group(previous.join(changed.select("game_id"), "game_id", "left_semi"))
+        changed_ids = broadcast_if_small(changed.select("game_id"))
+        previous = state.changes(before=epoch).join(changed_ids, "game_id", "left_semi")
+        old = _group(EpochLog.newest_of(previous, "game_id", ("updated_at", "_epoch"), LATEST_SCHEMA))
         new = _group(changed)
         deltas = (
             old.where(~F.col("deleted")).select(*keys, F.lit(-1).alias("d"))
@@ -189,7 +196,7 @@ def result_counts_sink(state: EpochTable, counts: EpochTable):
                     (F.coalesce("games", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("games"))
             .where(F.col("games") > 0)
         )
-        state.write(_replace_keys(previous, changed, "game_id"), epoch)
+        state.write(changed, epoch)
         counts.write(merged, epoch)
         state.commit(epoch)
         counts.commit(epoch)
@@ -197,7 +204,7 @@ def result_counts_sink(state: EpochTable, counts: EpochTable):
 
 
 def run_result_counts(spark: SparkSession, feed: DataFrame, root: str) -> EpochTable:
-    state = EpochTable(spark, os.path.join(root, "latest"), LATEST_SCHEMA)
+    state = EpochLog(spark, os.path.join(root, "latest"), LATEST_SCHEMA)
     counts = EpochTable(spark, os.path.join(root, "counts"), _schema(spark, COUNTS_SCHEMA))
     writer = newest_versions(feed).writeStream.outputMode("update").foreachBatch(result_counts_sink(state, counts))
     _run(writer, os.path.join(root, "checkpoint"))
@@ -274,8 +281,8 @@ def within_watermark(feed: DataFrame, delay: str = "3 days") -> DataFrame:
     )
 
 
-def newest_merge_sink(state: EpochTable):
-    """foreachBatch sink: keep, per game, the newer of the stored version and the batch's newest."""
+def newest_merge_sink(state: EpochLog):
+    """foreachBatch sink: log each game's newest version in the batch; readers keep the newest overall."""
     values = [c for c in GAME_COLUMNS if c != "game_id"]
 
     def sink(batch: DataFrame, epoch: int) -> None:
@@ -285,17 +292,13 @@ def newest_merge_sink(state: EpochTable):
             batch.groupBy("game_id").agg(F.max(F.struct("updated_at", "op", *values)).alias("v"))
             .select("game_id", "v.*")
         )
-        merged = state.before(epoch).unionByName(candidates).groupBy("game_id").agg(
-            F.max(F.struct("updated_at", *[c for c in LATEST_SCHEMA.fieldNames() if c not in ("game_id", "updated_at")]))
-            .alias("v")
-        ).select("game_id", "v.*")
-        state.write(merged, epoch)
+        state.write(candidates, epoch)
         state.commit(epoch)
     return sink
 
 
-def run_latest_with_watermark(spark: SparkSession, feed: DataFrame, root: str, delay: str = "3 days") -> EpochTable:
-    state = EpochTable(spark, os.path.join(root, "latest"), LATEST_SCHEMA)
+def run_latest_with_watermark(spark: SparkSession, feed: DataFrame, root: str, delay: str = "3 days") -> EpochLog:
+    state = EpochLog(spark, os.path.join(root, "latest"), LATEST_SCHEMA)
     writer = within_watermark(feed, delay).writeStream.outputMode("append").foreachBatch(newest_merge_sink(state))
     _run(writer, os.path.join(root, "checkpoint"))
     return state

@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -78,3 +79,53 @@ class EpochTable:
         if self.latest() is None:
             self.write(df, -1)
             self.commit(-1)
+
+
+class EpochLog(EpochTable):
+    """A table kept as the changes of each committed micro-batch (merge on read).
+
+    Batch ``E`` writes only the rows it changed, to its own folder ``e=E``,
+    tagged with ``_epoch``; running it again rewrites the same folder.
+    Readers see committed batches only and take, per key, the newest row
+    (``newest``). Writing costs the batch, not the table; reading merges,
+    and a periodic batch job can compact the log into one version.
+    """
+
+    def version_path(self, epoch: int) -> str:
+        return os.path.join(self.root, f"e={epoch}")
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        (df.select(*self.schema.fieldNames()).withColumn("_epoch", F.lit(epoch).cast("long"))
+         .write.mode("overwrite").parquet(self.version_path(epoch)))
+
+    def changes(self, before: int | None = None) -> DataFrame:
+        """Every committed change row (with ``_epoch``), optionally only those of batches before ``before``."""
+        epochs = [e for e in self.committed() if before is None or e < before]
+        schema = T.StructType(self.schema.fields + [T.StructField("_epoch", T.LongType())])
+        if not epochs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[self.version_path(e) for e in epochs])
+
+    def newest(self, key: str, before: int | None = None, order: tuple[str, ...] = ("_epoch",)) -> DataFrame:
+        """One row per ``key``: its newest change by ``order`` (a ``max`` combined map-side)."""
+        return self.newest_of(self.changes(before), key, order, self.schema)
+
+    @staticmethod
+    def newest_of(rows: DataFrame, key: str, order: tuple[str, ...], schema: T.StructType) -> DataFrame:
+        """Per ``key`` the row of ``rows`` that is greatest by ``order``, in ``schema``'s columns."""
+        rest = [c for c in rows.columns if c != key and c not in order]
+        newest = F.max(F.struct(*order, *rest)).alias("_v")
+        return rows.groupBy(key).agg(newest).select(
+            key, *[F.col(f"_v.{c}").alias(c) for c in schema.fieldNames() if c != key]
+        )
+
+    def current(self) -> DataFrame:
+        raise TypeError("an EpochLog has no single version; read it with newest() or changes()")
+
+    def before(self, epoch: int) -> DataFrame:
+        raise TypeError("an EpochLog has no single version; read it with newest() or changes()")
+
+    def initialise(self, df: DataFrame) -> None:
+        if not self.committed():
+            self.write(df, -1)
+            self.commit(-1)

@@ -56,17 +56,18 @@ def test_latest_state_equals_batch_over_shuffled_batches_and_a_restart(spark, od
 
 
 def test_replayed_batch_changes_nothing(spark, sf001, tmp_dir):
-    state = feed.EpochTable(spark, os.path.join(tmp_dir, "latest"), feed.LATEST_SCHEMA)
+    state = feed.EpochLog(spark, os.path.join(tmp_dir, "latest"), feed.LATEST_SCHEMA)
     sink = feed.latest_state_sink(state)
     batch = changefeed.latest_versions(read_table(spark, sf001, "game_updates"))
     sink(batch, 0)
-    first = bag(state.current())
+    first = bag(feed.live_games(state))
     sink(batch, 0)
-    assert bag(state.current()) == first and state.committed() == [0]
-    # A batch that stopped after writing but before committing runs again from the same base.
-    state.write(state.current().limit(1), 1)
+    assert bag(feed.live_games(state)) == first and state.committed() == [0]
+    # A batch that stopped after writing part of its rows but before committing runs again.
+    state.write(feed.typed_versions(batch).limit(1), 1)
+    assert bag(feed.live_games(state)) == first
     sink(batch, 1)
-    assert bag(state.current()) == first
+    assert bag(feed.live_games(state)) == first and state.committed() == [0, 1]
 
 
 def test_fact_upsert_and_result_counts_streams_equal_batch(spark, sf001, tmp_dir):
@@ -78,7 +79,7 @@ def test_fact_upsert_and_result_counts_streams_equal_batch(spark, sf001, tmp_dir
                                 os.path.join(tmp_dir, "fact"))
     updates = read_table(spark, sf001, "game_updates")
     merged = natural_star.fact_matches(inputs.typed_games(changefeed.merged_games(games, updates)))
-    assert bag(fact.current()) == bag(merged)
+    assert bag(feed.current_fact(fact)) == bag(merged)
     counts = feed.run_result_counts(spark, feed.feed_stream(spark, landing, files_per_batch=1, schema=schema),
                                     os.path.join(tmp_dir, "counts"))
     latest = changefeed.current_games(updates)
@@ -133,9 +134,9 @@ def test_archive_stream_stages_each_archive_once(spark, sf001, tmp_dir):
     batch = ingest.ingest(spark, read_table(spark, sf001, "landing_archives"),
                           _fresh_manifest(spark, sf001, tmp_dir),
                           os.path.join(tmp_dir, "stage2"), os.path.join(tmp_dir, "w2"))
-    assert bag(report.current()) == bag(batch)
+    assert bag(archives.staged_members(report)) == bag(batch)
     again = archives.run_archive_ingest(spark, archives.archive_table_stream(spark, sf001), manifest_dir, stage_dir, root)
-    assert bag(again.current()) == bag(batch)
+    assert bag(archives.staged_members(again)) == bag(batch)
     assert spark.read.parquet(stage_dir).count() == sum(r["row_count"] for r in batch.collect())
 
 
