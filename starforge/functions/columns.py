@@ -61,30 +61,18 @@ def strip_whitespace(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
-_RANGES = {
-    "int": (-(2**31), 2**31 - 1),
-    "bigint": (-(2**63), 2**63 - 1),
-}
-
-
-def _in_range(digits: Column, dtype: T.DataType) -> Column:
-    """Whether whole-number text fits ``dtype``, checked without relying on ANSI casts."""
-    lo, hi = _RANGES[dtype.simpleString()]
-    wide = digits.try_cast(T.DecimalType(38, 0))
-    return wide.isNotNull() & (wide >= F.lit(lo)) & (wide <= F.lit(hi))
-
-
 def goals_int(c: str | Column, what: str = "goals") -> Column:
     """Goals text to int.
 
     NULL or a missing token gives NULL, a whole number (also ``2.0``) gives the
-    int, anything else fails the job, and so does a number beyond the int range.
+    int, anything else fails the job, and so does a number beyond the int range
+    (``try_cast`` gives NULL there, whatever the session's ANSI setting).
     """
     t = null_if_missing(c)
-    digits = F.regexp_replace(t, r"\.0$", "")
+    value = F.regexp_replace(t, r"\.0$", "").try_cast(T.IntegerType())
     return (
         F.when(t.isNull(), F.lit(None).cast(T.IntegerType()))
-        .when(t.rlike(WHOLE_TEXT) & _in_range(digits, T.IntegerType()), digits.cast(T.IntegerType()))
+        .when(t.rlike(WHOLE_TEXT) & value.isNotNull(), value)
         .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what} text: "), t)))
     )
 
@@ -93,13 +81,14 @@ def whole_number(c: str | Column, dtype: T.DataType, what: str = "value") -> Col
     """Signed whole-number text to ``dtype`` (int or bigint), every digit kept.
 
     The text goes straight to the integer type, never through double, so ids
-    above 2^53 survive. A ``.0`` fraction is accepted; any other text fails.
+    above 2^53 survive. A ``.0`` fraction is accepted; any other text, or a
+    number beyond the type's range, fails the job.
     """
     t = null_if_missing(c)
-    digits = F.regexp_replace(t, r"\.0+$", "")
+    value = F.regexp_replace(t, r"\.0+$", "").try_cast(dtype)
     return (
         F.when(t.isNull(), F.lit(None).cast(dtype))
-        .when(t.rlike(SIGNED_WHOLE_TEXT) & _in_range(digits, dtype), digits.cast(dtype))
+        .when(t.rlike(SIGNED_WHOLE_TEXT) & value.isNotNull(), value)
         .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what} text: "), t)))
     )
 

@@ -54,6 +54,19 @@ def _date(df: DataFrame, name: str) -> Column:
     return C.date_from(df.schema[name].dataType, name, name)
 
 
+def _cleaned(df: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Text columns with missing tokens replaced by NULL, computed once.
+
+    Later conversions refer to these columns several times; keeping the token
+    test in its own projection lets Catalyst evaluate it once per value
+    instead of inlining it into every reference.
+    """
+    cols = [df[k] for k in keep]
+    for n in names:
+        cols.append(C.null_if_missing(n).alias(n) if isinstance(df.schema[n].dataType, T.StringType) else df[n])
+    return df.select(*cols)
+
+
 def typed_games(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """games -> game_id, competition_id, season, date, club ids (bigint) and goals (int).
 
@@ -61,16 +74,17 @@ def typed_games(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     example an archive path).
     """
     require_columns(df, GAMES_COLUMNS, "games")
-    return df.select(
-        *[df[k] for k in keep],
-        _whole(df, "game_id", T.LongType()).alias("game_id"),
-        _text(df, "competition_id").alias("competition_id"),
-        _whole(df, "season", T.IntegerType()).alias("season"),
-        _date(df, "date").alias("date"),
-        _whole(df, "home_club_id", T.LongType()).alias("home_club_id"),
-        _whole(df, "away_club_id", T.LongType()).alias("away_club_id"),
-        _goals(df, "home_club_goals").alias("home_club_goals"),
-        _goals(df, "away_club_goals").alias("away_club_goals"),
+    clean = _cleaned(df, GAMES_COLUMNS, keep)
+    return clean.select(
+        *[clean[k] for k in keep],
+        _whole(clean, "game_id", T.LongType()).alias("game_id"),
+        _text(clean, "competition_id").alias("competition_id"),
+        _whole(clean, "season", T.IntegerType()).alias("season"),
+        _date(clean, "date").alias("date"),
+        _whole(clean, "home_club_id", T.LongType()).alias("home_club_id"),
+        _whole(clean, "away_club_id", T.LongType()).alias("away_club_id"),
+        _goals(clean, "home_club_goals").alias("home_club_goals"),
+        _goals(clean, "away_club_goals").alias("away_club_goals"),
     )
 
 

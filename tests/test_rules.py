@@ -205,3 +205,27 @@ def test_feed_latest_version_wins_regardless_of_arrival(spark):
         .withColumn("received_at", F.to_timestamp("received_at"))
     latest = changefeed.current_games(feed).collect()
     assert [(r["game_id"], r["home_club_goals"], r["away_club_goals"]) for r in latest] == [(1, 2, 0)]
+
+
+def test_append_by_name_rejects_existing_keys_and_leaves_the_table(spark, sf001):
+    db = sinks.fresh_database(spark, "rules_e")
+    spec = surrogate_star.FACT_MATCH
+    table = sinks.qualified(db, spec.name)
+    sinks.recreate_table(spark, table, spec)
+    fact = surrogate_star.fact_match_job(spark, sf001)
+    sinks.append_by_name(spark, fact.select(*reversed(fact.columns)), table, spec)
+    before = spark.table(table).count()
+    with pytest.raises(ContractViolation, match="repeated"):
+        sinks.append_by_name(spark, fact.limit(5), table, spec)
+    assert spark.table(table).count() == before == fact.count()
+
+
+def test_merging_the_same_feed_twice_changes_nothing(spark, sf001):
+    from starforge.sources.tables import read_table
+
+    db = sinks.fresh_database(spark, "rules_f")
+    games, updates = read_table(spark, sf001, "games"), read_table(spark, sf001, "game_updates")
+    once = Counter(tuple(r) for r in changefeed.fact_matches_upsert(spark, db, games, updates).collect())
+    table = sinks.qualified(db, natural_star.FACT_MATCHES.name)
+    sinks.merge_by_key(spark, table, natural_star.FACT_MATCHES, changefeed.fact_changes(updates))
+    assert Counter(tuple(r) for r in spark.table(table).collect()) == once
