@@ -61,36 +61,33 @@ def strip_whitespace(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
-def goals_int(c: str | Column, what: str = "goals") -> Column:
+def _fail(what: str, t: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"invalid {what} text: "), t))
+
+
+def goals_int(c: str | Column, what: str = "goals", *, cleaned: bool = False) -> Column:
     """Goals text to int.
 
     NULL or a missing token gives NULL, a whole number (also ``2.0``) gives the
     int, anything else fails the job, and so does a number beyond the int range
     (``try_cast`` gives NULL there, whatever the session's ANSI setting).
+    ``cleaned`` says the missing tokens were already turned into NULL.
     """
-    t = null_if_missing(c)
-    value = F.regexp_replace(t, r"\.0$", "").try_cast(T.IntegerType())
-    return (
-        F.when(t.isNull(), F.lit(None).cast(T.IntegerType()))
-        .when(t.rlike(WHOLE_TEXT) & value.isNotNull(), value)
-        .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what} text: "), t)))
-    )
+    t = _col(c) if cleaned else null_if_missing(c)
+    value = F.when(t.rlike(WHOLE_TEXT), F.regexp_replace(t, r"\.0$", "").try_cast(T.IntegerType()))
+    return F.when(t.isNotNull(), F.coalesce(value, _fail(what, t).cast(T.IntegerType())))
 
 
-def whole_number(c: str | Column, dtype: T.DataType, what: str = "value") -> Column:
+def whole_number(c: str | Column, dtype: T.DataType, what: str = "value", *, cleaned: bool = False) -> Column:
     """Signed whole-number text to ``dtype`` (int or bigint), every digit kept.
 
     The text goes straight to the integer type, never through double, so ids
     above 2^53 survive. A ``.0`` fraction is accepted; any other text, or a
     number beyond the type's range, fails the job.
     """
-    t = null_if_missing(c)
-    value = F.regexp_replace(t, r"\.0+$", "").try_cast(dtype)
-    return (
-        F.when(t.isNull(), F.lit(None).cast(dtype))
-        .when(t.rlike(SIGNED_WHOLE_TEXT) & value.isNotNull(), value)
-        .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what} text: "), t)))
-    )
+    t = _col(c) if cleaned else null_if_missing(c)
+    value = F.when(t.rlike(SIGNED_WHOLE_TEXT), F.regexp_replace(t, r"\.0+$", "").try_cast(dtype))
+    return F.when(t.isNotNull(), F.coalesce(value, _fail(what, t).cast(dtype)))
 
 
 def whole_from_double(c: str | Column, dtype: T.DataType, what: str = "value") -> Column:
@@ -103,41 +100,38 @@ def whole_from_double(c: str | Column, dtype: T.DataType, what: str = "value") -
     )
 
 
-def to_whole(df_type: T.DataType, c: str | Column, dtype: T.DataType, what: str = "value") -> Column:
+def to_whole(df_type: T.DataType, c: str | Column, dtype: T.DataType, what: str = "value", *,
+             cleaned: bool = False) -> Column:
     """Convert a column of any source type to a whole-number type, strictly."""
     if isinstance(df_type, T.StringType):
-        return whole_number(c, dtype, what)
+        return whole_number(c, dtype, what, cleaned=cleaned)
     if isinstance(df_type, (T.FloatType, T.DoubleType, T.DecimalType)):
         return whole_from_double(c, dtype, what)
     return _col(c).cast(dtype)
 
 
-def goals_from(df_type: T.DataType, c: str | Column, what: str = "goals") -> Column:
+def goals_from(df_type: T.DataType, c: str | Column, what: str = "goals", *, cleaned: bool = False) -> Column:
     """Goals of any source type to int: text as in ``goals_int``, doubles strictly."""
     if isinstance(df_type, T.StringType):
-        return goals_int(c, what)
+        return goals_int(c, what, cleaned=cleaned)
     return to_whole(df_type, c, T.IntegerType(), what)
 
 
-def iso_date(c: str | Column, what: str = "date") -> Column:
+def iso_date(c: str | Column, what: str = "date", *, cleaned: bool = False) -> Column:
     """ISO date text to DATE, dropping a time of day; invalid text fails the job.
 
     A missing token is NULL. ``2020-02-30`` or ``01/02/2020`` raise an error
     rather than becoming NULL or a guessed date.
     """
-    t = null_if_missing(c)
-    parsed = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
-    return (
-        F.when(t.isNull(), F.lit(None).cast(T.DateType()))
-        .when(t.rlike(ISO_DATE_TEXT) & parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what} text: "), t)))
-    )
+    t = _col(c) if cleaned else null_if_missing(c)
+    value = F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    return F.when(t.isNotNull(), F.coalesce(value, _fail(what, t).cast(T.DateType())))
 
 
-def date_from(df_type: T.DataType, c: str | Column, what: str = "date") -> Column:
+def date_from(df_type: T.DataType, c: str | Column, what: str = "date", *, cleaned: bool = False) -> Column:
     """A date column of any source type: text is parsed strictly, timestamps truncated."""
     if isinstance(df_type, T.StringType):
-        return iso_date(c, what)
+        return iso_date(c, what, cleaned=cleaned)
     return _col(c).cast(T.DateType())
 
 

@@ -35,23 +35,23 @@ def require_columns(df: DataFrame, names: Sequence[str], what: str) -> None:
         raise MissingColumnError(f"{what} input lacks required column(s): {', '.join(missing)}")
 
 
-def _text(df: DataFrame, name: str) -> Column:
+def _text(df: DataFrame, name: str, cleaned: bool = False) -> Column:
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.StringType):
-        return C.null_if_missing(name)
+        return df[name] if cleaned else C.null_if_missing(name)
     return df[name].cast(T.StringType())
 
 
-def _whole(df: DataFrame, name: str, dtype: T.DataType) -> Column:
-    return C.to_whole(df.schema[name].dataType, name, dtype, name)
+def _whole(df: DataFrame, name: str, dtype: T.DataType, cleaned: bool = False) -> Column:
+    return C.to_whole(df.schema[name].dataType, name, dtype, name, cleaned=cleaned)
 
 
-def _goals(df: DataFrame, name: str) -> Column:
-    return C.goals_from(df.schema[name].dataType, name, name)
+def _goals(df: DataFrame, name: str, cleaned: bool = False) -> Column:
+    return C.goals_from(df.schema[name].dataType, name, name, cleaned=cleaned)
 
 
-def _date(df: DataFrame, name: str) -> Column:
-    return C.date_from(df.schema[name].dataType, name, name)
+def _date(df: DataFrame, name: str, cleaned: bool = False) -> Column:
+    return C.date_from(df.schema[name].dataType, name, name, cleaned=cleaned)
 
 
 def _cleaned(df: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -77,14 +77,14 @@ def typed_games(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     clean = _cleaned(df, GAMES_COLUMNS, keep)
     return clean.select(
         *[clean[k] for k in keep],
-        _whole(clean, "game_id", T.LongType()).alias("game_id"),
-        _text(clean, "competition_id").alias("competition_id"),
-        _whole(clean, "season", T.IntegerType()).alias("season"),
-        _date(clean, "date").alias("date"),
-        _whole(clean, "home_club_id", T.LongType()).alias("home_club_id"),
-        _whole(clean, "away_club_id", T.LongType()).alias("away_club_id"),
-        _goals(clean, "home_club_goals").alias("home_club_goals"),
-        _goals(clean, "away_club_goals").alias("away_club_goals"),
+        _whole(clean, "game_id", T.LongType(), True).alias("game_id"),
+        _text(clean, "competition_id", True).alias("competition_id"),
+        _whole(clean, "season", T.IntegerType(), True).alias("season"),
+        _date(clean, "date", True).alias("date"),
+        _whole(clean, "home_club_id", T.LongType(), True).alias("home_club_id"),
+        _whole(clean, "away_club_id", T.LongType(), True).alias("away_club_id"),
+        _goals(clean, "home_club_goals", True).alias("home_club_goals"),
+        _goals(clean, "away_club_goals", True).alias("away_club_goals"),
     )
 
 
