@@ -238,8 +238,8 @@ def club_match_components(games: DataFrame) -> DataFrame:
 
 def club_unbeaten_runs(games: DataFrame) -> DataFrame:
     """Per club: scored matches and the longest run of consecutive matches without a defeat."""
-    sides = club_sides(scored_games(games))
-    result = runs.longest_runs(sides, "club_id", "date", "game_id",
+    sides = club_sides(scored_games(games)).withColumn("month", F.trunc("date", "month"))
+    result = runs.longest_runs(sides, "club_id", "month", ["date", "game_id"],
                                F.col("goals_for") >= F.col("goals_against"))
     return result.select("club_id", F.col("events").alias("matches"), F.col("longest").alias("longest_unbeaten"))
 
