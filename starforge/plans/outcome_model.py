@@ -104,12 +104,12 @@ def _label(games: DataFrame) -> DataFrame:
 def _fit(scored: DataFrame, cols: list[str], max_iter: int, reg: float) -> PipelineModel:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg, labelCol="label"),
+        LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg, tol=1e-5, labelCol="label"),
     ])
     return pipeline.fit(_label(scored))
 
 
-def train(games: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
+def train(games: DataFrame, max_iter: int = 30, reg: float = 0.01) -> PipelineModel:
     """Fit the outcome model on every scored match of ``games``."""
     data, cols = features(games)
     return _fit(data.where(C.scored("home_club_goals", "away_club_goals")), cols, max_iter, reg)
@@ -130,7 +130,7 @@ def predict(model: PipelineModel, games: DataFrame, rows: DataFrame) -> DataFram
     return _predictions(model, data.join(rows.select("game_id"), "game_id", "left_semi"))
 
 
-def match_outcome_model(games: DataFrame, max_iter: int = 50, reg: float = 0.01) -> DataFrame:
+def match_outcome_model(games: DataFrame, max_iter: int = 30, reg: float = 0.01) -> DataFrame:
     """Train on scored matches and predict every match that has no score yet.
 
     The feature table is built once and kept (memory, spilling to disk) for
