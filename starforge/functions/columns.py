@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text values that CSV exports use for "no value". A field equal to one of them
-# (exactly, case-sensitive) is read as NULL. These are the default missing-value
-# markers of the pandas CSV reader, which produced the exports.
+# (exactly, case-sensitive) is read as NULL. They are the pandas CSV reader's
+# default missing-value markers.
 MISSING_TOKENS: tuple[str, ...] = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null",
     "None", "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
