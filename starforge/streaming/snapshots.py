@@ -98,13 +98,52 @@ class EpochLog(EpochTable):
         (df.select(*self.schema.fieldNames()).withColumn("_epoch", F.lit(epoch).cast("long"))
          .write.mode("overwrite").parquet(self.version_path(epoch)))
 
+    def _compactions(self) -> list[int]:
+        fs, p = self._fs_path(os.path.join(self.root, "_compacted"))
+        if not fs.exists(p):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+
+    def base_path(self, upto: int) -> str:
+        return os.path.join(self.root, f"base={upto}")
+
     def changes(self, before: int | None = None) -> DataFrame:
-        """Every committed change row (with ``_epoch``), optionally only those of batches before ``before``."""
-        epochs = [e for e in self.committed() if before is None or e < before]
+        """Every committed change row (with ``_epoch``), optionally only those of batches before ``before``.
+
+        After a compaction the rows of the batches it covers come from its
+        base version instead of their own folders.
+        """
         schema = T.StructType(self.schema.fields + [T.StructField("_epoch", T.LongType())])
-        if not epochs:
+        bases = [c for c in self._compactions() if before is None or c < before]
+        start = bases[-1] if bases else None
+        epochs = [e for e in self.committed()
+                  if (before is None or e < before) and (start is None or e > start)]
+        paths = ([self.base_path(start)] if start is not None else []) + [self.version_path(e) for e in epochs]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self.version_path(e) for e in epochs])
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def compact(self, key: str, order: tuple[str, ...] = ("_epoch",)) -> int | None:
+        """Fold every committed batch into one base version holding the newest row per ``key``.
+
+        Reads after this start from the base; batch folders it covers are left
+        in place (they are no longer read). Running it again with no new
+        batches rewrites the same base. Returns the last batch id covered.
+        """
+        epochs = self.committed()
+        if not epochs:
+            return None
+        upto = epochs[-1]
+        rows = self.changes(before=upto + 1)
+        rest = [c for c in rows.columns if c != key and c not in order]
+        newest = rows.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("_v")).select(
+            key, *[F.col(f"_v.{c}").alias(c) for c in self.schema.fieldNames() if c != key]
+        )
+        newest.select(*self.schema.fieldNames()).withColumn("_epoch", F.lit(upto).cast("long")) \
+            .write.mode("overwrite").parquet(self.base_path(upto))
+        fs, p = self._fs_path(os.path.join(self.root, "_compacted", str(upto)))
+        fs.create(p, True).close()
+        return upto
 
     def newest(self, key: str, before: int | None = None, order: tuple[str, ...] = ("_epoch",)) -> DataFrame:
         """One row per ``key``: its newest change by ``order`` (a ``max`` combined map-side)."""

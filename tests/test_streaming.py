@@ -47,7 +47,11 @@ def test_latest_state_equals_batch_over_shuffled_batches_and_a_restart(spark, od
     files, schema = split_feed(spark, odd, os.path.join(tmp_dir, "split"))
     land(files[:3], landing)
     root = os.path.join(tmp_dir, "job")
-    feed.run_latest_state(spark, feed.feed_stream(spark, landing, files_per_batch=1, schema=schema), root)
+    first = feed.run_latest_state(spark, feed.feed_stream(spark, landing, files_per_batch=1, schema=schema), root)
+    before = bag(feed.live_games(first))
+    # Fold the first batches into a base version; reads must not change.
+    first.compact("game_id", order=("updated_at", "_epoch"))
+    assert bag(feed.live_games(first)) == before
     land(files[3:], landing)
     state = feed.run_latest_state(spark, feed.feed_stream(spark, landing, files_per_batch=1, schema=schema), root)
     assert len(state.committed()) == len(files)
