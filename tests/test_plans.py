@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starforge.operators.keys import dense_keys
 from starforge.plans import analytics, natural_star, quality, steps, surrogate_star
 from starforge.plans.surrogate_star import load_games
+from starforge.sources import inputs
 
 
 def plan_text(df) -> str:
@@ -83,3 +84,30 @@ def test_every_fact_key_resolves_and_ids_are_dense(spark, sf01):
     assert t["fact_match"].join(t["dim_season"], "season_id", "left_anti").count() == 0
     ids = sorted(r[0] for r in t["dim_time"].select("date_id").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_grouped_reports_combine_map_side(spark, sf01):
+    for job in (analytics.club_season_table_job, analytics.club_head_to_head_job,
+                analytics.competition_goal_stats_job, quality.primary_key_check_job):
+        plan = plan_text(job(spark, sf01))
+        assert "partial_" in plan, job.__name__
+
+
+def test_reports_stay_exact_when_one_club_holds_a_third_of_the_games(spark):
+    # Made-up games: club 1 plays in every third game; the rest spread over 50 clubs.
+    rows = []
+    for i in range(3000):
+        home = 1 if i % 3 == 0 else 2 + i % 50
+        away = 2 + (i * 7) % 50 if home == 1 else 2 + (i * 11 + 1) % 50
+        if away == home:
+            away = 2 + (away - 1) % 50
+        rows.append((i, "L1", 2020, f"2020-{1 + i % 12:02d}-{1 + i % 28:02d}", home, away, str(i % 4), str(i % 3)))
+    games = spark.createDataFrame(rows, "game_id long, competition_id string, season int, date string, "
+                                        "home_club_id long, away_club_id long, home_club_goals string, "
+                                        "away_club_goals string")
+    typed = inputs.typed_games(games)
+    table = {r["club_id"]: r for r in analytics.club_season_table(typed).collect()}
+    assert table[1]["played"] == 1000
+    assert sum(r["played"] for r in table.values()) == 2 * 3000
+    runs_ = {r["club_id"]: r["matches"] for r in analytics.club_unbeaten_runs(typed).collect()}
+    assert runs_[1] == 1000
