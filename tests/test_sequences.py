@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.operators import graph, runs
+from starforge.operators import runs
 from starforge.plans import analytics, ratings
 from starforge.plans.surrogate_star import load_games
 
