@@ -45,6 +45,18 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
+def version_folder(spark: SparkSession, database: str, name: str) -> str:
+    """A new folder for one version of a table's files, inside the database's own location.
+
+    Published tables point at these folders, so their data lives with the
+    database rather than in a scratch area.
+    """
+    location = spark.catalog.getDatabase(database).locationUri if database else None
+    if not location:
+        return new_work_dir(spark, name)
+    return os.path.join(location.rstrip("/"), "_versions", os.path.basename(new_work_dir(spark, name)))
+
+
 def _properties(spec: TableSpec) -> str:
     return f"TBLPROPERTIES ('primary_key' = '{','.join(spec.key)}')"
 
@@ -146,7 +158,7 @@ def publish_star(spark: SparkSession, database: str, tables: Mapping[str, DataFr
     """
     if mode not in ("recreate", "replace"):
         raise ValueError(f"unknown mode {mode!r}")
-    run_dir = new_work_dir(spark, f"{database}-load")
+    run_dir = version_folder(spark, database, "load")
     staged = {
         name: (stage(spark, tables[name], spec, os.path.join(run_dir, name)), spec)
         for name, spec in specs.items()
@@ -183,7 +195,8 @@ def merge_by_key(spark: SparkSession, table: str, spec: TableSpec, changes: Data
     kept = current.join(keys, list(spec.key), "left_anti")
     upserts = changes.where(~F.col(deleted)).select(*spec.column_names)
     merged = conform(kept.unionByName(upserts), spec)
-    folder = new_work_dir(spark, f"{table.replace('`', '').replace('.', '-')}-merge")
+    database = table.replace("`", "").split(".")[0] if "." in table else None
+    folder = version_folder(spark, database, f"{table.replace('`', '').replace('.', '-')}-merge")
     merged.write.parquet(folder)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(table.replace("`", ""))
