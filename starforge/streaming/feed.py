@@ -82,13 +82,23 @@ def _run(query_builder, checkpoint: str):
 
 # ---- latest state of every game -------------------------------------------
 
-def latest_state_sink(state: EpochLog):
+# Batches between compactions of a change log (see EpochLog.compact).
+COMPACT_EVERY = 50
+
+
+def _maybe_compact(log: EpochLog, epoch: int, key: str, order: tuple[str, ...], every: int) -> None:
+    if every and epoch > 0 and epoch % every == 0:
+        log.compact(key, order)
+
+
+def latest_state_sink(state: EpochLog, compact_every: int = COMPACT_EVERY):
     """foreachBatch sink: log the batch's newest versions of the games it changed."""
     def sink(batch: DataFrame, epoch: int) -> None:
         if state.is_committed(epoch):
             return
         state.write(typed_versions(batch), epoch)
         state.commit(epoch)
+        _maybe_compact(state, epoch, "game_id", ("updated_at", "_epoch"), compact_every)
     return sink
 
 
@@ -129,7 +139,7 @@ FACT_SCHEMA = T.StructType([
 FACT_LOG_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("deleted", T.BooleanType())])
 
 
-def fact_upsert_sink(fact: EpochLog):
+def fact_upsert_sink(fact: EpochLog, compact_every: int = COMPACT_EVERY):
     """foreachBatch sink: log the changed games' new fact rows (or their deletion)."""
     def sink(batch: DataFrame, epoch: int) -> None:
         if fact.is_committed(epoch):
@@ -137,6 +147,7 @@ def fact_upsert_sink(fact: EpochLog):
         changed = typed_versions(batch)
         fact.write(natural_star.fact_matches(changed, keep=("deleted",)), epoch)
         fact.commit(epoch)
+        _maybe_compact(fact, epoch, "game_id", ("_epoch",), compact_every)
     return sink
 
 
@@ -200,6 +211,7 @@ def result_counts_sink(state: EpochLog, counts: EpochTable):
         counts.write(merged, epoch)
         state.commit(epoch)
         counts.commit(epoch)
+        _maybe_compact(state, epoch, "game_id", ("updated_at", "_epoch"), COMPACT_EVERY)
     return sink
 
 
@@ -294,6 +306,7 @@ def newest_merge_sink(state: EpochLog):
         )
         state.write(candidates, epoch)
         state.commit(epoch)
+        _maybe_compact(state, epoch, "game_id", ("updated_at", "_epoch"), COMPACT_EVERY)
     return sink
 
 

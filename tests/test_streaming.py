@@ -148,3 +148,16 @@ def _fresh_manifest(spark, base, tmp_dir):
     folder = os.path.join(tmp_dir, "m2")
     ingest.copy_manifest(spark, read_table(spark, base, "ingest_manifest"), folder)
     return folder
+
+
+def test_compaction_every_batch_keeps_results(spark, sf001, tmp_dir):
+    files, schema = split_feed(spark, sf001, os.path.join(tmp_dir, "split"), parts=4)
+    landing = os.path.join(tmp_dir, "landing")
+    land(files, landing)
+    state = feed.EpochLog(spark, os.path.join(tmp_dir, "latest"), feed.LATEST_SCHEMA)
+    writer = feed.newest_versions(feed.feed_stream(spark, landing, files_per_batch=1, schema=schema)) \
+        .writeStream.outputMode("update").foreachBatch(feed.latest_state_sink(state, compact_every=1))
+    feed._run(writer, os.path.join(tmp_dir, "checkpoint"))
+    assert state._compactions()
+    want = changefeed.current_games(read_table(spark, sf001, "game_updates"))
+    assert bag(feed.live_games(state)) == bag(want)
