@@ -158,6 +158,7 @@ def publish_star(spark: SparkSession, database: str, tables: Mapping[str, DataFr
     """
     if mode not in ("recreate", "replace"):
         raise ValueError(f"unknown mode {mode!r}")
+    ensure_database(spark, database)
     run_dir = version_folder(spark, database, "load")
     staged = {
         name: (stage(spark, tables[name], spec, os.path.join(run_dir, name)), spec)
