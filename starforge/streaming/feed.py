@@ -5,8 +5,10 @@ Spark's state store: ``max(struct(updated_at, ...))`` grouped by game keeps
 the newest version of each game, so a late or repeated row never replaces a
 newer one and the order or batching of arrival does not matter. Queries run
 in update mode and hand each micro-batch's changed games to a
-``foreachBatch`` sink that commits one result version per batch (see
-``snapshots.EpochTable``); progress and state are kept in the query's
+``foreachBatch`` sink. Per-game results are change logs (``snapshots.EpochLog``):
+a batch writes only the games it changed, committed under its batch id, and
+readers take the newest row per game; small tallies keep one full version per
+batch (``snapshots.EpochTable``). Progress and state are kept in the query's
 checkpoint, so a restart continues where it stopped without losing or
 repeating a row.
 """

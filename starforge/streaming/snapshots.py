@@ -8,8 +8,12 @@ records ``E`` as committed. Running batch ``E`` again recomputes the same
 version from the same input, so it changes nothing; a stop before the commit
 leaves the previous version current.
 
-With a table format that has ``MERGE`` (Delta Lake, Iceberg) the same
-batches would merge in place; this keeps the guarantee with Parquet alone.
+``EpochTable`` suits small results (a full version per batch); ``EpochLog``
+suits large keyed results: each batch writes only its changed rows and
+readers merge (newest row per key), with periodic compaction into a base
+version. With a table format that has ``MERGE`` (Delta Lake, Iceberg) the
+same batches would merge in place; these keep the guarantee with Parquet
+alone.
 """
 
 from __future__ import annotations
