@@ -25,7 +25,9 @@ from starforge.streaming.snapshots import EpochLog
 def landing_folder_stream(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
     """Zip files appearing under ``folder`` as rows of path, modification_time, length, content."""
     return (
-        spark.readStream.format("binaryFile").option("pathGlobFilter", pattern)
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", True).load(folder)
         .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     )

@@ -66,3 +66,30 @@ def test_member_listing_and_row_counts_equal_pandas(spark, sf01):
                     assert counts[key] == len(pandas_member(row["content"], info.filename))
                 else:
                     assert key not in counts
+
+
+def test_landing_folder_ingest_equals_table_ingest(spark, sf001, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from starforge.streaming import archives as stream_archives
+
+    landing = os.path.join(tmp_dir, "landing", "exports")
+    os.makedirs(landing)
+    table = read_table(spark, sf001, "landing_archives")
+    for row in table.select("path", "content").collect():
+        with open(os.path.join(landing, os.path.basename(row["path"])), "wb") as f:
+            f.write(row["content"])
+    folder = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(landing)
+              .select("path", F.col("modificationTime").alias("modification_time"), "length", "content"))
+    report = ingest.ingest(spark, folder, os.path.join(tmp_dir, "m1"), os.path.join(tmp_dir, "s1"),
+                           os.path.join(tmp_dir, "w1"))
+    by_name = Counter((os.path.basename(r["path"]), r["member"], r["row_count"]) for r in report.collect())
+    want = ingest.ingest(spark, table, os.path.join(tmp_dir, "m2"), os.path.join(tmp_dir, "s2"),
+                         os.path.join(tmp_dir, "w2"))
+    assert by_name == Counter((os.path.basename(r["path"]), r["member"], r["row_count"]) for r in want.collect())
+    streamed = stream_archives.run_archive_ingest(
+        spark, stream_archives.landing_folder_stream(spark, os.path.join(tmp_dir, "landing")),
+        os.path.join(tmp_dir, "m3"), os.path.join(tmp_dir, "s3"), os.path.join(tmp_dir, "job"))
+    got = Counter((os.path.basename(r["path"]), r["member"], r["row_count"])
+                  for r in stream_archives.staged_members(streamed).collect())
+    assert got == by_name
