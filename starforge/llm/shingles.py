@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: An odd base has an inverse modulo 2**64, so a word's hash can be cut out of a running sum.
 BASE = 0x9E3779B97F4A7C15
@@ -64,7 +65,7 @@ def word_hashes(block: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text in ascending order; null texts count as empty."""
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64)
     factors = np.array([pow(BASE, 2 * i + 3, 1 << 64) for i in range(words)], np.uint64)
     done = 0
     while done < len(texts):
