@@ -9,9 +9,9 @@ Two texts are linked when their sets of word shingles have a Jaccard similarity
    least one of these values is in both sets, but for a chance of 0.2 ** 8 at most.
 3. In each list, every set is first compared with one leader only. That settles the lists of ordinary
    groups of copies, however large, in linear time.
-4. In lists that aren't settled yet, sets with too many shingles of their own go, and the rest are
-   compared pairwise unless they are in one group already. The join itself tests each pair, by the
-   estimate from the union of the sketches and then exactly on the full sets, so only links come out.
+4. In lists that aren't settled yet, sets with too many shingles of their own go. The rest are compared
+   with each other exactly, block by block of a bounded number of sets, and each block returns only
+   the links that join groups.
 
 A text that is null or has no words has no shingles and no links, and stays. A text with fewer
 words than a shingle has its whole sequence as its only one. Repeated texts form one group;
@@ -24,6 +24,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,8 @@ SIMILARITY = 0.8
 SKETCH, LISTED = 48, 8
 #: A pair at the limit of similarity has less than this share of a sketch in common once in a million times.
 SURE = 0.45
+#: Sets of one list that meet in a task, at most about twice as many; and shingles compared at a time.
+BLOCK, COLUMNS = 1_000, 4_096
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -85,6 +89,58 @@ def similar(a: str, b: str) -> Column:
             & (100 * shared >= round(100 * SIMILARITY) * (n_a + n_b - shared)))
 
 
+def in_common(sets: list[np.ndarray]) -> np.ndarray:
+    """For each pair of sets, the number of values in both."""
+    values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    seen = times[column] > 1
+    row, column = row[seen], (np.cumsum(times > 1) - 1)[column[seen]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    found = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        here = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[row[here], column[here] - start] = 1
+        found += holds @ holds.T
+    return found.astype(np.int64)
+
+
+def joining_links(ids: list[int], groups: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between similar sets, as many as it takes to join their groups."""
+    shared, sizes = in_common(sets), np.array([len(s) for s in sets])
+    union = sizes[:, None] + sizes - shared
+    group = np.array(groups)
+    found = []
+    for x, y in zip(*np.nonzero(np.triu((100 * shared >= round(100 * SIMILARITY) * union) & (group[:, None] != group), 1))):
+        if group[x] != group[y]:
+            found.append((ids[x], ids[y]))
+            group[group == group[y]] = group[x]
+    return found
+
+
+def links_in_lists(listed: DataFrame) -> DataFrame:
+    """Links between the groups of each list, from rows (value, id, group, shingles)."""
+    lengths = listed.groupBy("value").agg(F.count("*").alias("length"))
+    parts = F.ceil(F.col("length") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    placed = listed.join(lengths, "value").withColumn("parts", parts).withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    # short lists share tasks' calls; a long one has a call for each pair of its parts
+    call = F.when(F.col("parts") > 1, F.col("value")).otherwise(F.pmod("value", F.lit(4_099)))
+    placed = placed.select("value", "id", "group", "shingles", call.alias("call"),
+                           F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, some in rows.groupby("value", sort=False):
+            if some["group"].nunique() > 1:
+                found += joining_links(some["id"].tolist(), some["group"].tolist(), some["shingles"].tolist())
+        return pd.DataFrame(found, columns=["x", "y"])
+
+    return placed.groupBy("call", "a", "b").applyInPandas(link, "x long, y long")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row; ``kept`` marks the smallest id of each group."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -111,11 +167,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, id_col: str = "doc_id
     labelled = labelled.join(open_lists.select("value"), "value").checkpoint()
     unsettled = sets.join(labelled.select("id").distinct(), "id")
     unsettled = with_company(unsettled, "shingles", F.lit(SIMILARITY))
-    sides = labelled.join(unsettled, "id").withColumn("listed", F.slice("sketch", 1, LISTED)).checkpoint()
-    once = F.array_min(F.array_intersect("a.listed", "b.listed")) == F.col("a.value")
-    more = sides.alias("a").join(sides.alias("b"), (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id"))
-                                 & (F.col("a.group") != F.col("b.group")) & once & similar("a", "b"))
-    links = links.unionAll(graph.undirected_edges(more.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")), "x", "y"))
+    more = links_in_lists(labelled.join(unsettled.select("id", "shingles"), "id"))
+    links = links.unionAll(graph.undirected_edges(more, "x", "y"))
 
     groups = graph.component_roots(links)
     by_set = distinct.join(groups, distinct["id"] == groups["vertex"], "left").select(
