@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 MASKS = ("11011", "1100101")
 #: Item words that are compared around a hit, and the share that has to agree.
 WINDOW, AGREEMENT = 15, 0.8
+SHORTEST = min(map(len, MASKS))
 #: Items that are broadcast at once, about 100 KB each at most with their seeds.
 BLOCK_ITEMS = 2_000
 
@@ -34,15 +35,25 @@ def words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def seeds(tokens: Column) -> Column:
-    """One array of (position, seed) for all masks."""
+def seed(tokens: Column, at: Column, mask: int) -> Column:
+    kept = [i for i, c in enumerate(MASKS[mask]) if c == "1"]
+    return F.xxhash64(F.lit(mask), *[F.get(tokens, at + i) for i in kept])
+
+
+def item_seeds(items: DataFrame) -> DataFrame:
+    """The items' rows for every mask at every position: with ``item_at`` and ``seed``."""
     found = []
     for n, mask in enumerate(MASKS):
-        kept = [i for i, c in enumerate(mask) if c == "1"]
-        starts = F.sequence(F.lit(0), F.size(tokens) - len(mask))
-        hashed = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(n), *[F.get(tokens, i + k) for k in kept]).alias("seed")))
-        found.append(F.when(F.size(tokens) >= len(mask), hashed).otherwise(F.array().cast("array<struct<at:int,seed:bigint>>")))
-    return F.concat(*found)
+        long_enough = items.where(F.size("item_words") >= len(mask))
+        placed = long_enough.withColumn("item_at", F.explode(F.sequence(F.lit(0), F.size("item_words") - len(mask))))
+        found.append(placed.withColumn("seed", seed(F.col("item_words"), F.col("item_at"), n)))
+    return reduce(DataFrame.unionAll, found)
+
+
+def text_seeds(tokens: Column) -> Column:
+    """An array with a seed for every position; positions take turns with the masks, so a passage has seeds of each."""
+    starts = F.when(F.size(tokens) >= SHORTEST, F.sequence(F.lit(0), F.size(tokens) - SHORTEST))
+    return F.transform(starts, lambda i: F.when(i % 2 == 0, seed(tokens, i, 0)).otherwise(seed(tokens, i, 1)))
 
 
 def agreeing(text_words: Column, item_words: Column, shift: Column, first: Column, length: Column) -> Column:
@@ -56,9 +67,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """(id, item, agreeing, compared): every text that holds a passage of an item, with the best window."""
     items = benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("item_words"))
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
-    items = items.select("*", F.inline(seeds(F.col("item_words")))).withColumnRenamed("at", "item_at")
+    items = item_seeds(items)
     texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
-    texts = texts.select("id", "words", F.inline(seeds(F.col("words"))))
+    texts = texts.select("id", "words", F.posexplode(text_seeds(F.col("words"))).alias("at", "seed"))
     found = []
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block) if blocks > 1 else items
