@@ -35,10 +35,10 @@ UNICODE_WHITESPACE: str = (
 
 # A whole number as text, optionally written with a ".0" fraction as float
 # exports do ("2", "2.0").
-WHOLE_TEXT = r"^[0-9]+(\.0)?$"
-SIGNED_WHOLE_TEXT = r"^-?[0-9]+(\.0+)?$"
+WHOLE_TEXT = r"^[0-9]+(\.0)?\z"
+SIGNED_WHOLE_TEXT = r"^-?[0-9]+(\.0+)?\z"
 # An ISO calendar date, optionally followed by a time of day.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -23,11 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Lookup tables up to this many rows are broadcast to every task; a larger one
-# is joined with a shuffle instead. A session can change the bound with the
-# setting below.
-BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_ROWS_CONF = "starforge.broadcast.maxRows"
 
 
 def distinct_members(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
@@ -97,37 +92,19 @@ def dense_keys(df: DataFrame, key: str, id_name: str, *, rows_per_bucket: int =
     )
 
 
-def broadcast_limit(df: DataFrame) -> int:
-    """The session's broadcast row bound (``starforge.broadcast.maxRows``)."""
-    value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
-    return int(value) if value else BROADCAST_MAX_ROWS
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check stops reading after ``max_rows + 1`` rows. A larger table is
-    returned unmarked and the join falls back to a shuffle (or to AQE's own
-    runtime choice).
-    """
-    max_rows = broadcast_limit(df) if max_rows is None else max_rows
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str, attrs: Sequence[str],
            *, null_matches_null: bool = False, prefix: str = "", bounded_by_calendar: bool = False) -> DataFrame:
     """Left lookup of ``attrs`` from ``dim`` by key; unmatched rows get NULLs.
 
-    The dimension is broadcast when a row-count check shows it is small, so
-    the fact side is never shuffled; a dimension keyed by calendar date
-    (``bounded_by_calendar``) has a fixed bound (at most 3,652,059 dates in
-    the years 1 to 9999) and is broadcast without the check. ``dim_key`` must be unique in ``dim`` (dimensions pass their key
-    check), so the lookup never adds rows.
+    A dimension keyed by calendar date or season (``bounded_by_calendar``) has
+    a fixed bound (at most 3,652,059 dates in the years 1 to 9999) and is
+    broadcast, so the fact side isn't shuffled for it. For others Spark chooses
+    by their size in bytes. ``dim_key`` must be unique in ``dim`` (dimensions
+    pass their key check), so the lookup never adds rows.
     """
     renamed = dim.select(
         F.col(dim_key).alias("_lk"), *[F.col(a).alias(prefix + a) for a in attrs]
     )
-    small = F.broadcast(renamed) if bounded_by_calendar else broadcast_if_small(renamed)
+    small = F.broadcast(renamed) if bounded_by_calendar else renamed
     cond = left[left_key].eqNullSafe(small["_lk"]) if null_matches_null else left[left_key] == small["_lk"]
     return left.join(small, cond, "left").drop("_lk")

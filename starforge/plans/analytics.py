@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from starforge.functions import columns as C
 from starforge.functions import sql_text
 from starforge.operators import graph, runs
-from starforge.operators.keys import broadcast_if_small, dense_keys, lookup
+from starforge.operators.keys import dense_keys, lookup
 from starforge.plans import natural_star, surrogate_star
 from starforge.plans.surrogate_star import load_clubs, load_competitions, load_games, load_players
 from starforge.sources.tables import read_table
@@ -287,7 +287,7 @@ def approx_goal_quantiles(games: DataFrame, accuracy: int = 10_000, rank_slack:
     cands = s.groupBy("competition_id").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("v", list(targets), accuracy).alias("c")
     )
-    small = broadcast_if_small(cands)
+    small = cands
     v, c = F.col("v"), F.col("c")
     stats = []
     for i in range(len(targets)):

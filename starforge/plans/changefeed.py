@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from starforge.functions import sql_text
 from starforge.operators import sinks
-from starforge.operators.keys import broadcast_if_small
 from starforge.plans import natural_star, surrogate_star
 from starforge.sources import inputs
 from starforge.sources.tables import read_table
@@ -58,7 +57,7 @@ def merged_games(games: DataFrame, updates: DataFrame) -> DataFrame:
     shows they are few.
     """
     latest = latest_versions(updates)
-    touched = broadcast_if_small(latest.select("game_id"))
+    touched = latest.select("game_id")
     untouched = games.select(*GAME_COLUMNS).join(touched, "game_id", "left_anti")
     replaced = latest.where(F.col("op") != DELETE_OP).select(*GAME_COLUMNS)
     return untouched.unionByName(replaced)

@@ -34,11 +34,12 @@ LABELS = ("Home Win", "Draw", "Away Win")
 
 def club_form(games: DataFrame) -> DataFrame:
     """(club_id, season) -> form in the previous season and over all earlier seasons."""
-    sides = club_sides(games.where(C.scored("home_club_goals", "away_club_goals")))
+    sides = club_sides(games)  # with fixtures, so that a season without results has its rows too
+    scored = F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull()
     points = F.when(F.col("goals_for") > F.col("goals_against"), 3).when(
         F.col("goals_for") == F.col("goals_against"), 1).otherwise(0)
     per_season = sides.groupBy("club_id", "season").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(points).alias("pts"),
+        F.count_if(scored).alias("n"), F.sum(F.when(scored, points)).alias("pts"),
         F.sum(F.col("goals_for") - F.col("goals_against")).alias("gd"),
         F.sum((F.col("goals_for") > F.col("goals_against")).cast("int")).alias("wins"),
     )
@@ -46,14 +47,14 @@ def club_form(games: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("club_id").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
     out = per_season.select(
         "club_id", (F.col("season") + 1).alias("season"),
-        (F.col("pts") / F.col("n")).alias("prev_ppg"), (F.col("gd") / F.col("n")).alias("prev_gdpg"),
-        (F.col("wins") / F.col("n")).alias("prev_win_share"), F.col("n").cast("double").alias("prev_played"),
+        F.try_divide(F.col("pts"), F.col("n")).alias("prev_ppg"), F.try_divide(F.col("gd"), F.col("n")).alias("prev_gdpg"),
+        F.try_divide(F.col("wins"), F.col("n")).alias("prev_win_share"), F.col("n").cast("double").alias("prev_played"),
     )
     hist = per_season.select(
         "club_id", "season",
-        (F.sum("pts").over(earlier) / F.sum("n").over(earlier)).alias("hist_ppg"),
-        (F.sum("gd").over(earlier) / F.sum("n").over(earlier)).alias("hist_gdpg"),
-        (F.sum("wins").over(earlier) / F.sum("n").over(earlier)).alias("hist_win_share"),
+        F.try_divide(F.sum("pts").over(earlier), F.sum("n").over(earlier)).alias("hist_ppg"),
+        F.try_divide(F.sum("gd").over(earlier), F.sum("n").over(earlier)).alias("hist_gdpg"),
+        F.try_divide(F.sum("wins").over(earlier), F.sum("n").over(earlier)).alias("hist_win_share"),
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("double").alias("hist_played"),
     )
     return out.join(hist, ["club_id", "season"], "full")

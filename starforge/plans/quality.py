@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from starforge.functions import columns as C
 from starforge.functions import sql_text
 from starforge.operators.contracts import TableSpec, key_report, key_violations
-from starforge.operators.keys import broadcast_if_small
 from starforge.plans import natural_star, surrogate_star
 from starforge.plans.surrogate_star import load_clubs, load_competitions, load_games, load_players
 from starforge.session import new_work_dir, path_exists
@@ -30,8 +29,8 @@ def goal_text_profile(raw_games: DataFrame) -> DataFrame:
     kind = (
         F.when(t.isNull(), "null")
         .when(C.is_missing_token(t), "token")
-        .when(t.rlike(r"^[0-9]+$"), "whole")
-        .when(t.rlike(r"^[0-9]+\.0$"), "whole_float")
+        .when(t.rlike(r"^[0-9]+\z"), "whole")
+        .when(t.rlike(r"^[0-9]+\.0\z"), "whole_float")
         .otherwise("invalid")
     )
     parsed = F.when(kind.isin("whole", "whole_float"),
@@ -59,7 +58,7 @@ def _flag(df: DataFrame, unknown: DataFrame, key: str, flag: str) -> DataFrame:
     The unknown ids are few in a healthy export, so they are broadcast after a
     row-count check; a large set falls back to a shuffle join.
     """
-    marked = broadcast_if_small(unknown.withColumn(flag, F.lit(True)))
+    marked = unknown.withColumn(flag, F.lit(True))
     return df.join(marked, df[key] == marked["_ref"], "left").drop("_ref").fillna(False, subset=[flag])
 
 
@@ -184,7 +183,7 @@ def _bad_goals(raw: str) -> Column:
     t = C.null_if_missing(raw)
     whole = t.rlike(C.WHOLE_TEXT)
     as_int = F.regexp_replace(t, r"\.0$", "").try_cast(T.DecimalType(38, 0))
-    return t.isNotNull() & (~whole | (as_int > _INT_MAX))
+    return t.isNotNull() & (~whole | as_int.isNull() | (as_int > _INT_MAX))
 
 
 def _bad_date(raw: str) -> Column:

@@ -108,7 +108,8 @@ def fact_match(games: DataFrame, seasons: DataFrame, dates: DataFrame) -> DataFr
         F.col("away_club_goals").alias("away_goals"),
         "home_club_id", "away_club_id", "competition_id", "season", "date",
     )
-    with_season = lookup(base, seasons, "season", "season", ["season_id"], null_matches_null=True)
+    with_season = lookup(base, seasons, "season", "season", ["season_id"], null_matches_null=True,
+                         bounded_by_calendar=True)
     with_date = lookup(with_season, dates, "date", "date", ["date_id"], null_matches_null=True,
                        bounded_by_calendar=True)
     return with_date.select(*FACT_MATCH.column_names)
@@ -174,7 +175,7 @@ def fact_match_enriched(tables: dict[str, DataFrame]) -> DataFrame:
     """
     fact = tables["fact_match"]
     out = lookup(fact, tables["dim_time"], "date_id", "date_id", ["match_date"], bounded_by_calendar=True)
-    out = lookup(out, tables["dim_season"], "season_id", "season_id", ["season"])
+    out = lookup(out, tables["dim_season"], "season_id", "season_id", ["season"], bounded_by_calendar=True)
     out = lookup(out, tables["dim_club"].withColumnRenamed("club_name", "home_club_name"),
                  "home_club_id", "club_id", ["home_club_name"])
     out = lookup(out, tables["dim_club"].withColumnRenamed("club_name", "away_club_name"),

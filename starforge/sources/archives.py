@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -94,6 +95,7 @@ def _records_batch(rows: list[tuple[str, str, int, list]]) -> pa.RecordBatch:
 def _member_records(archive: zipfile.ZipFile, name: str) -> Iterator[tuple[int, list]]:
     with archive.open(name) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
+        csv.field_size_limit(sys.maxsize)  # a field may be as long as its archive
         reader = csv.reader(text, delimiter=",", quotechar='"', doublequote=True, strict=False)
         header = None
         number = 0
@@ -109,6 +111,8 @@ def _member_records(archive: zipfile.ZipFile, name: str) -> Iterator[tuple[int,
                 positions = {h: fields.index(h) for h in header}
                 continue
             number += 1
+            if len(fields) > width:
+                raise ValueError(f"{name}, row {number}: {len(fields)} fields under a header of {width}")
             padded = fields + [None] * (width - len(fields)) if len(fields) < width else fields
             yield number, [(h, padded[i]) for h, i in positions.items()]
 

@@ -34,9 +34,9 @@ def landing_folder_stream(spark: SparkSession, folder: str, pattern: str = "*.zi
 
 
 def archive_table_stream(spark: SparkSession, folder: str, name: str = "landing_archives") -> DataFrame:
-    """Rows of an archive table exported as Parquet files named ``<name>*.parquet``, as a stream."""
-    schema = read_table(spark, folder, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    """Rows of an archive table exported as ``<name>*.parquet``, files or folders of part files, as a stream."""
+    path = f"{folder}/{name}*.parquet"
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
 
 
 def ingest_sink(spark: SparkSession, report: EpochLog, manifest_dir: str, stage_dir: str, root: str):

@@ -27,7 +27,6 @@ from starforge.plans.changefeed import DELETE_OP, GAME_COLUMNS
 from starforge.session import new_work_dir
 from starforge.sources import inputs
 from starforge.sources.tables import read_table, table_path
-from starforge.operators.keys import broadcast_if_small
 from starforge.streaming.snapshots import EpochLog, EpochTable
 
 LATEST_SCHEMA = T.StructType([
@@ -48,14 +47,12 @@ VOLUME_SCHEMA = "window_start timestamp, source string, rows bigint"
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "game_updates*.parquet",
                 files_per_batch: int | None = None, schema: T.StructType | None = None) -> DataFrame:
-    """Change-feed files in ``folder`` matching ``pattern``, read as a stream."""
-    if schema is None:
-        schema = read_table(spark, folder, "game_updates").schema if os.path.exists(
-            table_path(folder, "game_updates")) else spark.read.parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Change-feed exports in ``folder`` that match ``pattern``, files or folders of part files, as a stream."""
+    path = os.path.join(folder, pattern)
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def newest_versions(feed: DataFrame) -> DataFrame:
@@ -123,7 +120,7 @@ def live_games(state: EpochLog) -> DataFrame:
 
 def stream_game_updates_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-latest")
-    state = run_latest_state(spark, feed_stream(spark, base_dir, "game_updates.parquet"), root)
+    state = run_latest_state(spark, feed_stream(spark, base_dir), root)
     return live_games(state)
 
 
@@ -170,7 +167,7 @@ def current_fact(fact: EpochLog) -> DataFrame:
 def stream_fact_matches_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-fact")
     fact = run_fact_upsert(spark, read_table(spark, base_dir, "games"),
-                           feed_stream(spark, base_dir, "game_updates.parquet"), root)
+                           feed_stream(spark, base_dir), root)
     return current_fact(fact)
 
 
@@ -191,7 +188,7 @@ def result_counts_sink(state: EpochLog, counts: EpochTable):
         if counts.is_committed(epoch):
             return
         changed = typed_versions(batch)
-        changed_ids = broadcast_if_small(changed.select("game_id"))
+        changed_ids = changed.select("game_id")
         previous = state.changes(before=epoch).join(changed_ids, "game_id", "left_semi")
         old = _group(EpochLog.newest_of(previous, "game_id", ("updated_at", "_epoch"), LATEST_SCHEMA))
         new = _group(changed)
@@ -231,21 +228,18 @@ def _schema(spark: SparkSession, ddl: str) -> T.StructType:
 
 def stream_result_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-counts")
-    return run_result_counts(spark, feed_stream(spark, base_dir, "game_updates.parquet"), root).current()
+    return run_result_counts(spark, feed_stream(spark, base_dir), root).current()
 
 
 # ---- hourly arrival volume --------------------------------------------------
 
-def hourly_volume(feed: DataFrame, watermark: str = "7 days") -> DataFrame:
-    """Streaming count of feed rows per arrival hour and source.
+def hourly_volume(feed: DataFrame) -> DataFrame:
+    """Streaming count of all feed rows per arrival hour and source, however late or unordered.
 
-    The watermark on ``received_at`` only lets Spark drop the state of hours
-    that can no longer change; rows arrive in ``received_at`` order, so with a
-    delay longer than the spread of one micro-batch no row is left out.
+    There is no watermark, which would drop rows: the state is one row per hour and source.
     """
     return (
-        feed.withWatermark("received_at", watermark)
-        .groupBy(F.window("received_at", "1 hour").alias("w"), "source")
+        feed.groupBy(F.window("received_at", "1 hour").alias("w"), "source")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.col("w.start").alias("window_start"), "source", "rows")
     )
@@ -262,16 +256,16 @@ def volume_sink(volume: EpochTable):
     return sink
 
 
-def run_hourly_volume(spark: SparkSession, feed: DataFrame, root: str, watermark: str = "7 days") -> EpochTable:
+def run_hourly_volume(spark: SparkSession, feed: DataFrame, root: str) -> EpochTable:
     volume = EpochTable(spark, os.path.join(root, "volume"), _schema(spark, VOLUME_SCHEMA))
-    writer = hourly_volume(feed, watermark).writeStream.outputMode("update").foreachBatch(volume_sink(volume))
+    writer = hourly_volume(feed).writeStream.outputMode("update").foreachBatch(volume_sink(volume))
     _run(writer, os.path.join(root, "checkpoint"))
     return volume
 
 
 def hourly_update_volume_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-volume")
-    return run_hourly_volume(spark, feed_stream(spark, base_dir, "game_updates.parquet"), root).current()
+    return run_hourly_volume(spark, feed_stream(spark, base_dir), root).current()
 
 
 # ---- latest state with an event-time watermark -----------------------------
@@ -319,7 +313,18 @@ def run_latest_with_watermark(spark: SparkSession, feed: DataFrame, root: str, d
     return state
 
 
+def replay_by_arrival(feed: DataFrame, folder: str, batches: int = 8) -> None:
+    """Store the feed as files with equal numbers of rows, the first arrivals in the oldest file."""
+    arrived = F.unix_micros("received_at").cast("double")
+    cuts = feed.select(arrived.alias("t")).approxQuantile("t", [i / batches for i in range(1, batches)], 0.01)
+    edges = [-float("inf"), *cuts, float("inf")]
+    for i, (after, until) in enumerate(zip(edges, edges[1:])):
+        feed.where((arrived > after) & (arrived <= until)).coalesce(1).write.parquet(
+            os.path.join(folder, f"game_updates-{i:03d}.parquet"))
+
+
 def stream_late_updates_watermark_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-watermark")
-    feed = feed_stream(spark, base_dir, "game_updates.parquet")
+    replay_by_arrival(read_table(spark, base_dir, "game_updates"), os.path.join(root, "arrivals"))
+    feed = feed_stream(spark, os.path.join(root, "arrivals"), files_per_batch=1)
     return live_games(run_latest_with_watermark(spark, feed, root))

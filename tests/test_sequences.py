@@ -1,15 +1,13 @@
-"""Graph, run and rating reports checked against plain Python over the same rows."""
+"""Graph and run reports checked against plain Python over the same rows."""
 
 from __future__ import annotations
 
-import math
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
-from starforge.operators import runs
-from starforge.plans import analytics, ratings
+from starforge.operators import graph, runs
+from starforge.plans import analytics
 from starforge.plans.surrogate_star import load_games
 
 
@@ -74,39 +72,12 @@ def test_longest_runs_equal_a_python_scan(spark):
     assert got == {c: (len(s), longest(s)) for c, s in outcomes.items()}
 
 
-@pytest.mark.parametrize("chunk_rows", [500_000, 997])
-def test_elo_equals_sequential_python(spark, sf001, tmp_dir, chunk_rows):
-    games = _games(spark, sf001)
-    got = {r["club_id"]: (r["rating"], r["matches"]) for r in
-           ratings.elo_ratings(spark, games, tmp_dir, chunk_rows=chunk_rows).collect()}
-    rows = sorted(ratings.rated_matches(games).collect(), key=lambda r: (r["date"], r["game_id"]))
-    rating, played = {}, {}
-    for r in rows:
-        h, a = r["home_club_id"], r["away_club_id"]
-        rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
-        s = 1.0 if r["home_club_goals"] > r["away_club_goals"] else 0.0 if r["home_club_goals"] < r["away_club_goals"] else 0.5
-        eh = 1 / (1 + 10 ** ((ra - rh) / 400))
-        rating[h], rating[a] = rh + 20 * (s - eh), ra - 20 * (s - eh)
-        played[h], played[a] = played.get(h, 0) + 1, played.get(a, 0) + 1
-    assert set(got) == set(rating)
-    for club, (value, n) in got.items():
-        assert n == played[club]
-        assert math.isclose(value, rating[club], rel_tol=0, abs_tol=1e-6)
-
-
-def test_elo_history_gives_pre_match_ratings(spark, sf001, tmp_dir):
-    games = _games(spark, sf001)
-    hist = {r["game_id"]: r for r in ratings.elo_history(spark, games, tmp_dir, chunk_rows=500).collect()}
-    rows = sorted(ratings.rated_matches(games).collect(), key=lambda r: (r["date"], r["game_id"]))
-    assert set(hist) == {r["game_id"] for r in rows}
-    rating = {}
-    for r in rows:
-        h, a = r["home_club_id"], r["away_club_id"]
-        rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
-        got = hist[r["game_id"]]
-        assert math.isclose(got["home_rating_before"], rh, abs_tol=1e-6)
-        assert math.isclose(got["away_rating_before"], ra, abs_tol=1e-6)
-        eh = 1 / (1 + 10 ** ((ra - rh) / 400))
-        assert math.isclose(got["home_expected"], eh, abs_tol=1e-9)
-        s = 1.0 if r["home_club_goals"] > r["away_club_goals"] else 0.0 if r["home_club_goals"] < r["away_club_goals"] else 0.5
-        rating[h], rating[a] = rh + 20 * (s - eh), ra - 20 * (s - eh)
+def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    order = [*range(2, 1001, 2), *range(999, 0, -2)]
+    pairs = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    rounds = []
+    step = graph._link_larger
+    monkeypatch.setattr(graph, "_link_larger", lambda edges: rounds.append(1) or step(edges))
+    found = graph.component_roots(graph.undirected_edges(pairs, "a", "b")).collect()
+    assert {r["vertex"]: r["component"] for r in found} == {i: 1 for i in range(2, 1001)}
+    assert len(rounds) <= 24

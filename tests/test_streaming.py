@@ -97,7 +97,7 @@ def test_hourly_volume_stream_counts_every_row(spark, sf001, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     land(files, landing)
     volume = feed.run_hourly_volume(spark, feed.feed_stream(spark, landing, files_per_batch=1, schema=schema),
-                                    os.path.join(tmp_dir, "vol"), watermark="36500 days")
+                                    os.path.join(tmp_dir, "vol"))
     updates = read_table(spark, sf001, "game_updates")
     want = updates.groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "source").agg(
         F.count(F.lit(1)).alias("rows"))
