@@ -53,7 +53,7 @@ def log_frequencies(counts: dict[str, Counter], most: int) -> dict[str, np.ndarr
     for c in counts.values():
         total.update(c)
     kept = [x for x, n in total.most_common(most) if n > 1]
-    table = np.array([[counts[lang][x] for lang in counts] for x in kept], float).reshape(-1, len(counts)) + 0.5
+    table = np.array([[counts[lang][x] for lang in counts] for x in kept], float).reshape(len(kept), len(counts)) + 0.5
     return dict(zip(kept, np.log(table / table.sum(axis=0)).astype(np.float32)))
 
 
