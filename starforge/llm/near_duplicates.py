@@ -160,7 +160,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, id_col: str = "doc_id
     first = led.join(sets.alias("a"), "id").join(sets.alias("b"), F.col("leader") == F.col("b.id")).where(similar("a", "b"))
     links = graph.undirected_edges(first.select(F.col("a.id").alias("x"), "leader"), "x", "leader").checkpoint()
 
-    groups = graph.component_roots(links)
+    further = links.select(F.col("src").alias("dst"), F.col("dst").alias("further"))  # a leader may have one itself
+    groups = links.join(further, "dst", "left").select(F.col("src").alias("vertex"), F.coalesce("further", "dst").alias("component"))
     labelled = listed.join(groups, listed["id"] == groups["vertex"], "left").select(
         "id", "value", F.coalesce("component", "id").alias("group"))
     open_lists = labelled.groupBy("value").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
