@@ -11,8 +11,6 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import functions as F
-
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="starforge")
@@ -36,12 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "natural-star":
         report = pipelines.natural_star_etl_from_csv(spark, args.csv_dir, args.database)
     else:
-        listing = (
-            spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-            .option("recursiveFileLookup", True).load(args.archives)
-            .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
-        )
-        report = ingest.ingest(spark, listing, args.manifest, args.stage)
+        report = ingest.ingest_folder(spark, args.archives, args.manifest, args.stage)
     for row in report.collect():
         print("\t".join(str(v) for v in row))
     return 0

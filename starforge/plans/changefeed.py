@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starforge.functions import sql_text
 from starforge.operators import sinks
-from starforge.plans import natural_star, surrogate_star
+from starforge.plans import natural_star, pipelines, surrogate_star
+from starforge.session import temporary_work_dir
 from starforge.sources import inputs
 from starforge.sources.tables import read_table
 
@@ -110,9 +111,10 @@ def surrogate_star_incremental(spark: SparkSession, database: str, games: DataFr
     Date and season keys are renumbered over the merged games, and the fact is
     published together with its dimensions after all keys are checked.
     """
-    merged = inputs.typed_games(merged_games(games, updates))
-    tables = surrogate_star.build(merged, clubs, competitions)
-    sinks.publish_star(spark, database, tables, surrogate_star.SPECS, mode="recreate")
+    with temporary_work_dir(spark, "merged-games") as folder:
+        merged, = pipelines.written_once(spark, folder, inputs.typed_games(merged_games(games, updates)))
+        tables = surrogate_star.build(merged, clubs, competitions)
+        sinks.publish_star(spark, database, tables, surrogate_star.SPECS, mode="recreate")
     return spark.table(sinks.qualified(database, "fact_match"))
 
 

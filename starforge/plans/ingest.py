@@ -2,21 +2,23 @@
 
 An archive counts as done once its path is in the ingest manifest; done
 archives are dropped by an anti join on the path before any content is
-opened, so a rerun adds nothing. Staged records are written per archive and
-member with dynamic partition overwrite: ingesting an archive again replaces
+opened, so a rerun adds nothing. Staged records are written per archive
+with dynamic partition overwrite: ingesting an archive again replaces
 its earlier staging instead of adding to it, so a run stopped after staging
 but before the manifest append is safe to repeat. The manifest is appended
 only after staging succeeded.
 
 Layout of a staging folder::
 
-    <stage>/member=games.csv/archive=<sha1 of path>/part-*.parquet
+    <stage>/archive=<sha1 of path>/part-*.parquet
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("member_count", T.IntegerType()),
 ])
 REPORT_SCHEMA = "path string, member string, row_count bigint"
+STAGED_SCHEMA = T.StructType([*A.RECORD_SCHEMA.fields, T.StructField("archive", T.StringType())])
 
 
 def archive_key(path_col: str = "path"):
@@ -55,21 +58,50 @@ def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
 
 
 def stage_archives(spark: SparkSession, contents: DataFrame, stage_dir: str) -> None:
-    """Write the records of every top-level CSV member, replacing each archive's earlier staging."""
-    recs = A.records(contents).withColumn("archive", archive_key())
+    """Write the records of every top-level CSV member, replacing all of each archive's earlier staging.
+
+    Every archive has at least the row that stands for itself, so its folder is replaced even if
+    its members are now empty or gone.
+    """
+    recs = A.records(contents, with_entries=True).withColumn("archive", archive_key())
     (
         recs.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("member", "archive")
+        .partitionBy("archive")
         .parquet(stage_dir)
     )
 
 
+def staged_rows(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """All staged rows, with those numbered 0 that stand for archives and members."""
+    return spark.read.schema(STAGED_SCHEMA).parquet(stage_dir)
+
+
+def staged_records(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """The staged data records: path, member, row_number, record and archive."""
+    return staged_rows(spark, stage_dir).where("row_number > 0")
+
+
+def ingest_folder(spark: SparkSession, folder: str, manifest_dir: str, stage_dir: str,
+                  work_dir: str | None = None) -> DataFrame:
+    """``ingest`` for the zip files under a landing folder; files already done are listed but never opened."""
+    archives = A.zip_files(spark, folder)
+
+    def open_pending(pending: DataFrame) -> DataFrame:
+        # Spark keeps the paths it lists on the driver in any case; special characters must not act as patterns
+        paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", row["path"]) for row in pending.select("path").collect()]
+        return A.zip_files(spark, *paths) if paths else archives.limit(0)
+
+    return ingest(spark, archives, manifest_dir, stage_dir, work_dir, open_pending)
+
+
 def ingest(spark: SparkSession, archives: DataFrame, manifest_dir: str, stage_dir: str,
-           work_dir: str | None = None) -> DataFrame:
+           work_dir: str | None = None, open_pending: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Ingest archives not yet in the manifest; return (path, member, row_count) per staged member.
 
-    ``archives`` has path, modification_time, length and content. Every step
+    ``archives`` has path, modification_time, length and content. The content
+    is taken from there, or from what ``open_pending`` returns for the pending
+    archives' (path, modification_time, length, archive) rows. Every step
     can be repeated: the pending set is fixed in ``work_dir`` the first time,
     staging overwrites each archive's partitions, the report is overwritten,
     and the manifest rows of this run go to their own partition, also by
@@ -83,16 +115,15 @@ def ingest(spark: SparkSession, archives: DataFrame, manifest_dir: str, stage_di
         listing = pending_archives(archives, read_manifest(spark, manifest_dir)).withColumn("archive", archive_key())
         listing.write.mode("overwrite").parquet(pending_dir)
     pending = spark.read.parquet(pending_dir)
-    contents = archives.select("path", "content").join(pending.select("path"), "path", "left_semi")
+    if open_pending:
+        contents = open_pending(pending)
+    else:  # a table may hold many archives in one file: deal them out before they are unzipped
+        contents = archives.select("path", "content").join(pending.select("path"), "path", "left_semi").repartition("path")
     stage_archives(spark, contents, stage_dir)
 
-    listed = A.members(contents).where("is_input").select("path", "member")
-    staged = spark.read.parquet(stage_dir).join(pending.select("archive"), "archive", "left_semi") \
-        if path_exists(spark, stage_dir) else spark.createDataFrame([], "path string, member string, archive string")
-    counts = staged.groupBy("path", "member").agg(F.count(F.lit(1)).alias("row_count"))
-    report = listed.join(counts, ["path", "member"], "left").select(
-        "path", "member", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
-    )
+    staged = staged_rows(spark, stage_dir).join(pending.select("archive"), "archive", "left_semi")
+    report = staged.where(F.col("member").isNotNull()).groupBy("path", "member").agg(
+        F.count_if(F.col("row_number") > 0).alias("row_count"))
     report_dir = os.path.join(work_dir, "report")
     report.write.mode("overwrite").parquet(report_dir)
     report = spark.read.schema(REPORT_SCHEMA).parquet(report_dir)
@@ -134,10 +165,8 @@ def latest_member_sources(archives: DataFrame, names: tuple[str, ...]) -> DataFr
 
 def latest_inputs(archives: DataFrame, names: tuple[str, ...]) -> dict[str, DataFrame]:
     """Text columns of each named member taken from the newest archive that holds it."""
-    chosen = latest_member_sources(archives, names)
-    contents = archives.select("path", "content").join(chosen.select("path").distinct(), "path", "left_semi")
-    recs = A.records(contents, only=names).join(chosen, ["path", "member"], "left_semi")
-    return {name: recs.where(F.col("member") == name) for name in names}
+    chosen = {row["member"]: row["path"] for row in latest_member_sources(archives, names).collect()}  # a row per name
+    return {name: A.records(archives.where(F.col("path") == F.lit(chosen.get(name))), only=(name,)) for name in names}
 
 
 def ingest_then_surrogate_star(spark: SparkSession, archives: DataFrame, manifest_dir: str, stage_dir: str,

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +63,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "starforge", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def temporary_work_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for one run's intermediate tables, removed when the block ends."""
+    folder = new_work_dir(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the Python functions Spark runs on executors.
 

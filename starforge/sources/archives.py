@@ -13,7 +13,7 @@ tokens, casts, joins, staging) is ordinary Spark.
 Members are read as UTF-8 CSV with a header row and standard quoting:
 doubled quotes stand for a quote and quoted fields may hold commas and line
 breaks. A record shorter than the header is padded with NULLs; fields beyond
-the header are ignored; blank lines are skipped.
+the header fail the job; blank lines are skipped.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,18 +56,34 @@ def is_input_member(name: str) -> bool:
     return "/" not in name and name.endswith(".csv")
 
 
-def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def zip_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Zip files, given one by one or by folder: path, modification_time, length and content.
+
+    A file is only opened if its content is used.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True)
+    return files.load(list(paths)).select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content")
+
+
+def _open_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, zipfile.ZipFile]]:
+    """Path and open zip of one archive after the other, reading its bytes where they are."""
     for batch in batches:
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
+                yield path.as_py(), archive
+
+
+def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, archive in _open_each(batches):
         paths, members, flags, sizes = [], [], [], []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    paths.append(path)
-                    members.append(info.filename)
-                    flags.append(is_input_member(info.filename))
-                    sizes.append(info.file_size)
+        for info in archive.infolist():
+            if info.is_dir():
+                continue
+            paths.append(path)
+            members.append(info.filename)
+            flags.append(is_input_member(info.filename))
+            sizes.append(info.file_size)
         yield pa.RecordBatch.from_arrays(
             [pa.array(paths, pa.string()), pa.array(members, pa.string()),
              pa.array(flags, pa.bool_()), pa.array(sizes, pa.int64())],
@@ -117,37 +133,41 @@ def _member_records(archive: zipfile.ZipFile, name: str) -> Iterator[tuple[int,
             yield number, [(h, padded[i]) for h, i in positions.items()]
 
 
-def _expand(wanted: frozenset[str] | None):
+def _expand(wanted: frozenset[str] | None, with_entries: bool):
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[tuple[str, str, int, list]] = []
-        for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for info in archive.infolist():
-                        name = info.filename
-                        if info.is_dir() or not is_input_member(name):
-                            continue
-                        if wanted is not None and name not in wanted:
-                            continue
-                        for number, record in _member_records(archive, name):
-                            pending.append((path, name, number, record))
-                            if len(pending) >= BATCH_ROWS:
-                                yield _records_batch(pending)
-                                pending = []
+        pending: list[tuple[str, str | None, int, list | None]] = []
+        for path, archive in _open_each(batches):
+            if with_entries:
+                pending.append((path, None, 0, None))
+            for info in archive.infolist():
+                name = info.filename
+                if info.is_dir() or not is_input_member(name):
+                    continue
+                if wanted is not None and name not in wanted:
+                    continue
+                if with_entries:
+                    pending.append((path, name, 0, None))
+                for number, record in _member_records(archive, name):
+                    pending.append((path, name, number, record))
+                    if len(pending) >= BATCH_ROWS:
+                        yield _records_batch(pending)
+                        pending = []
         if pending:
             yield _records_batch(pending)
     return expand
 
 
-def records(archives: DataFrame, only: tuple[str, ...] | None = None) -> DataFrame:
+def records(archives: DataFrame, only: tuple[str, ...] | None = None, with_entries: bool = False) -> DataFrame:
     """Data records of the top-level ``.csv`` members of each archive.
 
     One row per record: path, member, row_number (1-based, header excluded)
     and the record as a map from header name to field text. ``only`` limits
-    the members by exact name, e.g. ``("games.csv",)``.
+    the members by exact name, e.g. ``("games.csv",)``. ``with_entries`` adds
+    rows numbered 0 without a record: one for each member, and one without a
+    member for the archive, so that those without data show as well.
     """
     wanted = frozenset(only) if only else None
-    return archives.select("path", "content").mapInArrow(_expand(wanted), RECORD_SCHEMA)
+    return archives.select("path", "content").mapInArrow(_expand(wanted, with_entries), RECORD_SCHEMA)
 
 
 def columns_from_records(recs: DataFrame, names: tuple[str, ...], what: str) -> DataFrame:

@@ -93,3 +93,37 @@ def test_landing_folder_ingest_equals_table_ingest(spark, sf001, tmp_dir):
     got = Counter((os.path.basename(r["path"]), r["member"], r["row_count"])
                   for r in stream_archives.staged_members(streamed).collect())
     assert got == by_name
+
+
+def write_zip(path: str, members: dict[str, str]) -> None:
+    with zipfile.ZipFile(path, "w") as z:
+        for name, content in members.items():
+            z.writestr(name, content)
+
+
+def test_restart_after_staging_replaces_members_that_are_now_empty_or_gone(spark, tmp_dir):
+    landing, stage = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "stage")
+    os.makedirs(landing)
+    write_zip(f"{landing}/a.zip", {"x.csv": "id\n1\n2\n", "y.csv": "id\n1\n", "z.csv": "id\n5\n"})
+    ingest.stage_archives(spark, A.zip_files(spark, landing), stage)  # stopped here: nothing is in the manifest
+    write_zip(f"{landing}/a.zip", {"x.csv": "id\n", "z.csv": "id\n" + "7" * 140_000 + "\n"})
+    report = ingest.ingest_folder(spark, landing, os.path.join(tmp_dir, "manifest"), stage, os.path.join(tmp_dir, "w"))
+    assert sorted((r["member"], r["row_count"]) for r in report.collect()) == [("x.csv", 0), ("z.csv", 1)]
+    staged = ingest.staged_records(spark, stage).collect()
+    assert [(r["member"], len(r["record"]["id"])) for r in staged] == [("z.csv", 140_000)]
+
+
+def test_done_files_of_a_landing_folder_are_never_opened(spark, tmp_dir, monkeypatch):
+    landing, manifest, stage = (os.path.join(tmp_dir, x) for x in ("landing", "manifest", "stage"))
+    os.makedirs(landing)
+    write_zip(f"{landing}/done.zip", {"x.csv": "id\n1\n"})
+    assert ingest.ingest_folder(spark, landing, manifest, stage).count() == 1
+    write_zip(f"{landing}/new [1].zip", {"x.csv": "id\n1\n2\n"})
+    opened = []
+    staging = ingest.stage_archives
+    monkeypatch.setattr(ingest, "stage_archives", lambda s, contents, d: (opened.extend(contents.inputFiles()), staging(s, contents, d)))
+    report = ingest.ingest_folder(spark, landing, manifest, stage).collect()
+    assert [(r["member"], r["row_count"]) for r in report] == [("x.csv", 2)]
+    assert len(opened) == 1 and "done" not in opened[0]
+    assert ingest.ingest_folder(spark, landing, manifest, stage).collect() == []
+    assert ingest.staged_records(spark, stage).count() == 3

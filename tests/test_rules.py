@@ -175,7 +175,7 @@ def test_zip_members_ingested_once_and_only_top_level_csv(spark, tmp_dir):
     assert [(r["member"], r["row_count"]) for r in first] == [("games.csv", 6)]
     second = ingest.ingest(spark, archives, manifest_dir, stage_dir, os.path.join(tmp_dir, "w2")).collect()
     assert second == []
-    staged = spark.read.parquet(stage_dir)
+    staged = ingest.staged_records(spark, stage_dir)
     assert staged.count() == 6 and staged.select("member").distinct().count() == 1
 
 
@@ -187,7 +187,7 @@ def test_restaging_an_archive_replaces_its_rows(spark, tmp_dir):
     stage_dir = os.path.join(tmp_dir, "stage")
     ingest.stage_archives(spark, archives, stage_dir)
     ingest.stage_archives(spark, archives, stage_dir)
-    assert spark.read.parquet(stage_dir).count() == 2
+    assert ingest.staged_records(spark, stage_dir).count() == 2
 
 
 def test_feed_latest_version_wins_regardless_of_arrival(spark):

@@ -141,7 +141,7 @@ def test_archive_stream_stages_each_archive_once(spark, sf001, tmp_dir):
     assert bag(archives.staged_members(report)) == bag(batch)
     again = archives.run_archive_ingest(spark, archives.archive_table_stream(spark, sf001), manifest_dir, stage_dir, root)
     assert bag(archives.staged_members(again)) == bag(batch)
-    assert spark.read.parquet(stage_dir).count() == sum(r["row_count"] for r in batch.collect())
+    assert ingest.staged_records(spark, stage_dir).count() == sum(r["row_count"] for r in batch.collect())
 
 
 def _fresh_manifest(spark, base, tmp_dir):
