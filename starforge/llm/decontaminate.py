@@ -6,6 +6,9 @@ benchmark items are joined with all seeds of the training texts. Around every hi
 and the text are laid side by side, and the window of item words around the hit has to agree
 in at least four fifths of its words.
 
+Texts are cut into overlapping stretches first, so that the work is linear in a text's length.
+Every window of item words fits into a stretch.
+
 Everything is DataFrame expressions. The benchmark is broadcast in blocks of a fixed number of
 items, each block compared with all texts, so a larger benchmark takes more passes, not more
 memory; the texts are never shuffled.
@@ -27,12 +30,16 @@ MASKS = ("11011", "1100101")
 #: Item words that are compared around a hit, and the share that has to agree.
 WINDOW, AGREEMENT = 15, 0.8
 SHORTEST = min(map(len, MASKS))
+#: A text's stretches begin so many words apart and overlap by a window.
+STRETCH = 64
 #: Items that are broadcast at once, about 100 KB each at most with their seeds.
 BLOCK_ITEMS = 2_000
 
 
 def words(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
+    """Hashes of the text's words."""
+    found = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.transform(found, lambda w: F.xxhash64(w))
 
 
 def seed(tokens: Column, at: Column, mask: int) -> Column:
@@ -50,10 +57,19 @@ def item_seeds(items: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionAll, found)
 
 
-def text_seeds(tokens: Column) -> Column:
-    """An array with a seed for every position; positions take turns with the masks, so a passage has seeds of each."""
-    starts = F.when(F.size(tokens) >= SHORTEST, F.sequence(F.lit(0), F.size(tokens) - SHORTEST))
-    return F.transform(starts, lambda i: F.when(i % 2 == 0, seed(tokens, i, 0)).otherwise(seed(tokens, i, 1)))
+def text_seeds(texts: DataFrame) -> DataFrame:
+    """The texts' rows for every stretch, position and mask: with ``at`` and ``seed``.
+
+    The outer forms keep Spark from adding filters that would compute every array twice. They give a null
+    for a text without seeds, which equals no item's seed.
+    """
+    begins = F.sequence(F.lit(1), F.size("words"), F.lit(STRETCH))
+    stretches = F.transform(begins, lambda i: F.slice("words", i, STRETCH + WINDOW))
+    texts = texts.select("id", F.explode_outer(stretches).alias("words"))
+    starts = F.when(F.size("words") >= SHORTEST, F.sequence(F.lit(0), F.size("words") - SHORTEST))
+    seeds = F.flatten(F.transform(starts, lambda i: F.array(*[seed(F.col("words"), i, n) for n in range(len(MASKS))])))
+    texts = texts.select("id", "words", F.posexplode_outer(seeds).alias("nth", "seed"))
+    return texts.select("id", "words", "seed", F.floor(F.col("nth") / len(MASKS)).cast("int").alias("at"))
 
 
 def agreeing(text_words: Column, item_words: Column, shift: Column, first: Column, length: Column) -> Column:
@@ -69,7 +85,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     items = item_seeds(items)
     texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
-    texts = texts.select("id", "words", F.posexplode(text_seeds(F.col("words"))).alias("at", "seed"))
+    texts = text_seeds(texts)
     found = []
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block) if blocks > 1 else items
