@@ -5,7 +5,8 @@ long hexadecimal strings. To these the scan adds runs of characters that look ra
 for each character class in ``CLASSES`` a window moves over the class's longer runs, its
 character counts kept up to date step by step, and the parts where the window's Shannon
 entropy reaches the class's threshold become spans of kind ``entropy``. Strings on the
-allow list, and those a known format covers already, are left out.
+allow list, and parts that known formats cover from end to end, are left out; a part that
+reaches beyond them is listed whole, so these spans may overlap.
 
 Spans are in code points, the end exclusive. A null text counts as empty and has no spans.
 Rows are scanned one by one, whole, whatever their length; repeated rows stay. Only the id
@@ -16,7 +17,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -82,6 +84,17 @@ def random_parts(run: str, window: int, bits: float) -> Iterator[tuple[int, int]
         yield begin, end
 
 
+def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same stretches in order, with those that overlap or touch made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], end)
+        else:
+            out.append((start, end))
+    return out
+
+
 def find_secrets(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then in the order of ``KINDS``."""
     spans = [("hex", *m.span()) for m in HEX.finditer(text)]
@@ -89,16 +102,17 @@ def find_secrets(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[t
     lowered = text.lower()
     if any(hint in lowered for hint in ASSIGNED_HINTS):
         spans += [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[2]) >= MIN_VALUE]
-    known = sorted(s[1:] for s in spans)
+    random = []
     for runs, window, bits in CLASSES:
         for m in runs.finditer(text):
-            if any(a.fullmatch(m[0]) for a in allowed):
-                continue
-            for start, end in random_parts(m[0], window, bits):
-                start, end = start + m.start(), end + m.start()
-                if not any(a < end and start < b for a, b in known):
-                    spans.append(("entropy", start, end))
-                    known.append((start, end))
+            if not any(a.fullmatch(m[0]) for a in allowed):
+                random += [(m.start() + start, m.start() + end) for start, end in random_parts(m[0], window, bits)]
+    if random:
+        known = joined(s[1:] for s in spans)
+        for start, end in joined(random):
+            before = bisect_right(known, start, key=lambda k: k[0])
+            if not before or known[before - 1][1] < end:
+                spans.append(("entropy", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
