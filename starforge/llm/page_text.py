@@ -9,8 +9,11 @@ odds, weighted by text length, is found from the leaves up.
 
 Character references are decoded. White space within a block becomes one space; blocks without
 text vanish, and the others are joined by line feeds in page order. A null page counts as empty
-and has an empty text, as has a page without main text. Unclosed and stray tags do no harm.
-Pages are read one by one, whole; repeated rows stay.
+and has an empty text, as has a page without main text. Stray tags do no harm. Controls, drawings
+and embedded objects are left out with all they hold; one without an end tag within its parent only
+loses its text up to the next block, as what follows is more likely the page's. As in browsers, an
+unclosed script, style, title or text area runs to the page's end. Pages are read one by one, whole;
+repeated rows stay.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from starforge.llm import boosting, layouts
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|noscript|textarea|select|button|svg|iframe|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea)\b[^>]*+(?:(?<!/)>.*?(?:</\1\s*>|\Z)|>(?:(?:(?!</?\1\b).)*+</\1\s*>)?)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/][^>]*+>",
     re.DOTALL | re.IGNORECASE,
@@ -40,6 +43,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements whose text is no text of the page.
+SKIPPED = frozenset("button iframe noscript object select svg template".split())
 #: Elements that end when one of the same group begins beside them.
 CLOSED_BY_LIKE = {"li": "li", "td": "cell", "th": "cell", "tr": "tr", "dd": "term", "dt": "term"}
 #: Attribute tokens, and element names, that tell of main text or of what surrounds it.
@@ -59,7 +64,7 @@ PAGES_AT_ONCE = 500
 
 class Block:
     __slots__ = ("tag", "parent", "depth", "main", "other", "pieces", "own", "size", "links", "blocks", "children",
-                 "at", "kept")
+                 "at", "kept", "before")
 
     def __init__(self, tag: str, parent: Block | None, tokens: set[str], at: int) -> None:
         self.tag, self.parent, self.at = tag, parent, at
@@ -75,11 +80,11 @@ class Block:
 def read_page(html: str) -> list[Block]:
     """All blocks of a page, parents before their children."""
     top = Block("body", None, set(), 0)
-    blocks, at, in_link, fresh, done = [top], top, False, True, 0
+    blocks, at, in_link, fresh, muted, done = [top], top, False, True, False, 0
 
     def add(text: str, place: int) -> None:
         nonlocal fresh
-        if text and not (fresh and text.isspace()):
+        if text and not muted and not (fresh and text.isspace()):
             text = unescape(text) if "&" in text else text
             if fresh:
                 at.pieces.append((place, []))
@@ -88,6 +93,13 @@ def read_page(html: str) -> list[Block]:
             at.own += len(text)
             at.links += len(text) * in_link
 
+    def innermost(name: str) -> Block:
+        """The open block of this name around the current place, or else ``top``."""
+        block = at
+        while block is not top and block.tag != name:
+            block = block.parent
+        return block
+
     for m in TOKEN.finditer(html):
         if m.start() > done:
             add(html[done : m.start()], done)
@@ -100,22 +112,34 @@ def read_page(html: str) -> list[Block]:
             in_link = not m[2]
         elif name == "br":
             add(" ", m.start())
+        elif name in SKIPPED:
+            if m[2]:
+                open_one = innermost(name)
+                if open_one is not top:  # all blocks since then are inside
+                    at = open_one.parent
+                    at.children.pop()
+                    del blocks[open_one.at :]
+                    fresh, in_link, muted = open_one.before
+            elif not m[4].endswith("/"):
+                at = Block(name, at, set(), len(blocks))
+                at.before = fresh, in_link, muted
+                at.parent.children.append(at)
+                blocks.append(at)
+                fresh = muted = True
         elif name not in BLOCKS:
             continue
         elif m[2]:
-            open_one = at
-            while open_one is not top and open_one.tag != name:
-                open_one = open_one.parent
+            open_one = innermost(name)
             if open_one is not top:
                 at = open_one.parent
-            fresh, in_link = True, False
+            fresh, in_link, muted = True, False, False
         elif name != "body":
             if at.tag == "p":
                 at = at.parent
             like = CLOSED_BY_LIKE.get(name)
             if like and CLOSED_BY_LIKE.get(at.tag) == like:
                 at = at.parent
-            fresh, in_link = True, False
+            fresh, in_link, muted = True, False, False
             if name != "hr":
                 tokens = {name}
                 if m[4]:
