@@ -9,8 +9,10 @@ shows, and so does a new word with a known stem. Windows of several words would
 
 Training counts a word once per word before it. Copies of a text repeat their word pairs, so
 a word doesn't seem typical only because its text was copied. How much evidence each number of
-saved bytes is gets calibrated on other labelled texts, and so is the final score: 0.7 and more
-means toxic.
+saved bytes is gets calibrated on other labelled texts. A text is judged by the sum over all its
+words or over its worst stretch, whichever is more, so an abusive paragraph counts however long
+the text around it is. As one of many stretches may look bad by chance, the logarithm of their
+number is taken off. The final score is calibrated too: 0.7 and more means toxic.
 
 A null text counts as empty; texts without words get the score of no evidence. Rows are scored
 one by one, whole; repeated rows stay. Only the id and text columns are read, so other columns
@@ -41,6 +43,8 @@ LIMIT = 20
 #: A text's evidence counts from -CLEAR to CLEAR: beyond that, more of it says nothing new.
 CLEAR = 12.0
 THRESHOLD = 0.7
+#: Words in a stretch; one begins at every word.
+STRETCH = 300
 #: Words that a worker remembers with their saved bytes.
 REMEMBERED = 700_000
 
@@ -83,13 +87,18 @@ class SavedBytes(dict):
             self[word] = at
         return at
 
-    def histogram(self, text: str | None) -> np.ndarray:
-        """How many of the text's words save how many bytes."""
-        found = list(map(self.__getitem__, WORD.findall(text.lower()))) if text else []
-        return np.bincount(np.array(found, np.int64), minlength=2 * LIMIT + 1)
+    def of(self, text: str | None) -> np.ndarray:
+        """The value of each of the text's words."""
+        return np.array(list(map(self.__getitem__, WORD.findall(text.lower()))) if text else [], np.int64)
 
-    def weigh(self, text: str | None, evidence: np.ndarray) -> float:
-        return min(CLEAR, max(-CLEAR, float(self.histogram(text) @ evidence)))
+
+def weigh(saved: np.ndarray, evidence: np.ndarray) -> float:
+    """The evidence of all words or of the worst stretch of them, whichever is more."""
+    sums = np.cumsum(np.append(0.0, evidence[saved]))
+    most = sums[-1]
+    if len(saved) > STRETCH:
+        most = max(most, (sums[STRETCH:] - sums[:-STRETCH]).max() - np.log(len(saved) / STRETCH))
+    return min(CLEAR, max(-CLEAR, float(most)))
 
 
 def word_pairs(texts: list[str]) -> Counter:
@@ -135,11 +144,12 @@ def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     rest = Counter({w: n for w, n in good.items() if n > 2 and w not in typical})
     dictionaries = trained(typical, TOXIC_BYTES), trained(rest, ORDINARY_BYTES)
     saved = SavedBytes(*dictionaries)
-    counts = [np.array([saved.histogram(t) for t in p[1]]).reshape(-1, 2 * LIMIT + 1) for p in parts]
-    shares = [(c.sum(axis=0) + 1) / (c.sum() + 2 * LIMIT + 1) for c in counts]
+    found = [[saved.of(t) for t in p[1]] for p in parts]
+    counts = [sum((np.bincount(f, minlength=2 * LIMIT + 1) for f in texts), np.zeros(2 * LIMIT + 1)) for texts in found]
+    shares = [(c + 1) / (c.sum() + 2 * LIMIT + 1) for c in counts]
     evidence = np.log(shares[0] / shares[1])
-    sums = np.concatenate([np.clip(c @ evidence, -CLEAR, CLEAR) for c in counts])
-    return ToxicityModel(*dictionaries, evidence, *fit_curve(sums, np.repeat([1.0, 0.0], [len(c) for c in counts])))
+    sums = np.array([weigh(f, evidence) for texts in found for f in texts])
+    return ToxicityModel(*dictionaries, evidence, *fit_curve(sums, np.repeat([1.0, 0.0], [len(texts) for texts in found])))
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, toxic: int, most: int, id_col: str, text_col: str) -> list[str]:
@@ -164,7 +174,7 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         toxic, ordinary, evidence, slope, offset = shared.value
         saved = SavedBytes(toxic, ordinary)
         for texts in batches:
-            sums = np.array([saved.weigh(t, evidence) for t in texts], float)
+            sums = np.array([weigh(saved.of(t), evidence) for t in texts], float)
             yield pd.Series(1 / (1 + np.exp(-np.clip(slope * sums + offset, -30, 30))))
 
     return score(F.col(text_col))
