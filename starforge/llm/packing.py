@@ -20,7 +20,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words, and as many chunks, whose ids a worker remembers: 100 to 200 MB. Later ones are encoded each time.
@@ -84,8 +84,8 @@ def piece_lengths(n: int, longest: int) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
-    """One row per piece: id, start, length, ids_crc32, doc_tokens, sequence_id, offset and, if asked for, token_ids.
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per piece: id, start, length, ids_crc32, doc_tokens, token_ids, sequence_id and offset.
 
     ``tokenizer_path`` is read on the executors. ``longest`` is a power of two.
     """
@@ -93,8 +93,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, en
         raise ValueError("the longest length has to be a power of two")
     source = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     id_type = source.schema[0].dataType.simpleString()
-    schema = f"`{id_col}` {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
-    names = [id_col, "start", "length", "ids_crc32", "doc_tokens"] + ["token_ids"] * with_ids
+    schema = f"`{id_col}` {id_type}, start long, length long, ids_crc32 long, doc_tokens long, token_ids array<int>"
+    names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "token_ids"]
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,6 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, en
             rows, starts, lengths, sums, totals, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 data = encoder.encode(text.as_py() or "") + end
+                ids.append(data)
                 at, n = 0, len(data) // 4
                 for length in piece_lengths(n, longest):
                     piece = data[4 * at : 4 * (at + length)]
@@ -111,19 +112,29 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, en
                     lengths.append(length)
                     sums.append(zlib.crc32(piece))
                     totals.append(n)
-                    if with_ids:
-                        ids.append(np.frombuffer(piece, "<u4").astype(np.int32))
                     at += length
+            ends = np.cumsum([0, *lengths], dtype=np.int32)  # the pieces follow each other without gaps
             columns = [batch.column(0).take(pa.array(rows, pa.int64())),
-                       *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals))]
-            if with_ids:
-                columns.append(pa.array(ids, pa.list_(pa.int32())))
+                       *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals)),
+                       pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    pieces = source.mapInArrow(cut, schema + ", token_ids array<int>" * with_ids)
+    pieces = source.mapInArrow(cut, schema)
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
 
 
+def ids_checksum(token_ids: Column) -> Column:
+    """CRC-32 of each sequence's ids as little-endian 32-bit numbers, to compare with ``ids_crc32``."""
+
+    @F.arrow_udf("long")
+    def checksum(sequences: pa.Array) -> pa.Array:
+        ids = sequences.flatten().to_numpy().astype("<i4", copy=False)
+        ends = np.cumsum(sequences.value_lengths().to_numpy()).tolist()
+        return pa.array([zlib.crc32(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.int64())
+
+    return checksum(token_ids)
+
+
 def write_buckets(pieces: DataFrame, path: str) -> None:
     """Store the sequences with one folder per length, for readers that batch equal lengths."""
     pieces.write.partitionBy("length").parquet(path)

@@ -76,8 +76,11 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document cut into sequences of power-of-two lengths."""
-    return packing.pack_documents(table(spark, base_dir, "documents"), tokenizer_path(), with_ids=False)
+    """Every document cut into sequences of power-of-two lengths, with lengths and checksums of their token ids."""
+    packed = packing.pack_documents(table(spark, base_dir, "documents"), tokenizer_path())
+    return packed.withColumns({
+        "length": F.size("token_ids").cast("long"), "ids_crc32": packing.ids_checksum(F.col("token_ids")),
+    }).drop("token_ids")
 
 
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
