@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    decontaminate, language, near_duplicates, neighbours, packing, page_text, secret_scan, sharding, toxicity, url_filter,
+    byte_bpe, decontaminate, filter_audit, language, near_duplicates, neighbours, packing, page_text, repeats, secret_scan,
+    sharding, toxicity, url_filter,
 )
 
 URL_RULES = (
@@ -20,6 +21,8 @@ URL_RULES = (
 )
 #: Vocabulary of the packed sequences, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
+#: Ranks of the byte-level vocabulary, in the same folder.
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -98,3 +101,31 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in sixteen shards of nearly equal bytes."""
     placed = sharding.shard_documents(table(spark, base_dir, "documents"))
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def byte_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and checksum of every document's byte-level token ids, and a checksum of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    encoded = byte_bpe.encode_texts(table(spark, base_dir, "documents"), ranks)
+    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2(byte_bpe.decoded(encoded, ranks), 256).alias("decoded_sha256"))
+
+
+def filter_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each quality filter removes from every source, at each place of every order of the filters."""
+    failed = filter_audit.failed_filters(table(spark, base_dir, "documents"), "source")
+    return filter_audit.audit_orders(failed, table(spark, base_dir, "labels"))
+
+
+def repeat_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one, and checksums of all and of the collapsed text."""
+    found = repeats.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                         F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length, start, period = (F.col(f"longest.{name}") for name in ("length", "col2", "col3"))
+    return found.select("doc_id", "n_runs", (-start).alias("start"), length.alias("length"), (-period).alias("period"),
+                        F.floor(1000 * length / -period).cast("long").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
