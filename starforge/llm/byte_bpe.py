@@ -44,9 +44,9 @@ SHORT = 8
 FEW = 64
 NEVER = 1 << 62
 #: Short parts, and pairs of tokens, that a worker remembers with their joined tokens.
-JOINED = 300_000
-#: Matches, and as many stretches between spaces, that a worker remembers with their ids: 100 to 200 MB.
-REMEMBERED = 500_000
+JOINED = 60_000
+#: Stretches between spaces that a worker remembers with their ids: 50 to 80 MB.
+REMEMBERED = 300_000
 #: Tokens decoded at a time; the pieces are then joined.
 DECODED = 100_000
 
@@ -100,12 +100,11 @@ def merge(data: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 
 
 class Encoder(dict):
-    """Ids, as bytes, of stretches of text that begin with a space; frequent ones are looked up."""
+    """Ids, as bytes, of stretches of text with a space before them, which is left out of the key."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self.matches: dict[str, bytes] = {}
         self.short = lru_cache(JOINED)(lambda data: merge(data, ranks))
         self.pair = lru_cache(JOINED)(lambda a, b: merge(a + b, ranks))
 
@@ -132,16 +131,15 @@ class Encoder(dict):
         return self.join(self.tokens(data[:half]), self.tokens(data[half:]))
 
     def match_ids(self, match: str) -> bytes:
-        found = self.matches.get(match)
-        if found is None:
-            data = match.encode()
-            found = self.ids.get(data) or b"".join(map(self.ids.__getitem__, self.tokens(data)))
-            if len(self.matches) < REMEMBERED:
-                self.matches[match] = found
-        return found
+        data = match.encode()
+        return self.ids.get(data) or b"".join(map(self.ids.__getitem__, self.tokens(data)))
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = b"".join(map(self.match_ids, MATCH.findall(" " + stretch)))
+        matches = MATCH.findall(" " + stretch)
+        if len(matches) == 1:
+            ids = self.match_ids(matches[0])
+        else:
+            ids = b"".join([self[m[1:]] if m[0] == " " and len(m) > 1 else self.match_ids(m) for m in matches])
         if len(self) < REMEMBERED:
             self[stretch] = ids
         return ids
