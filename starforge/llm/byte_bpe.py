@@ -149,7 +149,7 @@ class Encoder(dict):
         return b"".join(map(self.match_ids, MATCH.findall(first))) + b"".join(map(self.__getitem__, others))
 
 
-def decode(ids: bytes, tokens: list[bytes]) -> bytes:
+def decode(ids: bytes | pa.Buffer, tokens: list[bytes]) -> bytes:
     """The bytes of all tokens in turn; ``tokens`` has the byte string of each id."""
     numbers = np.frombuffer(ids, "<u4")
     return b"".join(b"".join(map(tokens.__getitem__, numbers[i : i + DECODED].tolist())) for i in range(0, len(numbers), DECODED))
@@ -184,6 +184,6 @@ def decoded(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> Col
         for token, rank in ranks.items():
             tokens[rank] = token
         for column in batches:
-            yield pa.array([None if ids is None else decode(ids, tokens) for ids in column.to_pylist()], pa.binary())
+            yield pa.array([decode(ids.as_buffer(), tokens) if ids.is_valid else None for ids in column], pa.binary())
 
     return decode_all(F.col(ids_col))

@@ -65,7 +65,7 @@ class WordIds(dict):
         return ids
 
     def __missing__(self, chunk: str) -> bytes:
-        if self.parted and (chunk.isascii() or LATIN.fullmatch(chunk)) and "<|" not in chunk:  # of special tokens
+        if self.parted and LATIN.fullmatch(chunk) and "<|" not in chunk:  # of special tokens
             lowered = chunk.lower()
             ids = self.words.get(lowered) or b"".join(map(self._word, PARTS.findall(lowered)))
         else:

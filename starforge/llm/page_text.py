@@ -13,12 +13,14 @@ and has an empty text, as has a page without main text. Stray tags do no harm. C
 and embedded objects are left out with all they hold; one without an end tag within its parent only
 loses its text up to the next block, as what follows is more likely the page's. As in browsers, an
 unclosed script, style, title or text area runs to the page's end. Pages are read one by one, whole;
-repeated rows stay.
+repeated rows stay, and an empty table gives an empty result. Columns other than ``keep`` and the page's are
+left out, and may have any name.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -29,11 +31,12 @@ from pyspark.sql import functions as F
 
 from starforge.llm import boosting, layouts
 
+#: A tag ends at the next ``<`` outside quotes at the latest, so that each is looked at once.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea)\b[^>]*+(?:(?<!/)>.*?(?:</\1\s*>|\Z)|>(?:(?:(?!</?\1\b).)*+</\1\s*>)?)"
-    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<[!?/][^>]*+>",
+    r"|<(script|style|title|textarea)\b[^<>]*+(?:(?<!/)>.*?(?:</\1\s*>|\Z)|>(?:(?:(?!</?\1\b).)*+</\1\s*>)?)"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<[!?/][^<>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -81,6 +84,7 @@ def read_page(html: str) -> list[Block]:
     """All blocks of a page, parents before their children."""
     top = Block("body", None, set(), 0)
     blocks, at, in_link, fresh, muted, done = [top], top, False, True, False, 0
+    opened: Counter[str] = Counter()  # blocks around the current place, by name
 
     def add(text: str, place: int) -> None:
         nonlocal fresh
@@ -95,11 +99,24 @@ def read_page(html: str) -> list[Block]:
 
     def innermost(name: str) -> Block:
         """The open block of this name around the current place, or else ``top``."""
-        block = at
+        block = at if opened[name] else top
         while block is not top and block.tag != name:
             block = block.parent
         return block
 
+    def enter(tag: str, tokens: set[str]) -> None:
+        nonlocal at
+        at = Block(tag, at, tokens, len(blocks))
+        at.parent.children.append(at)
+        blocks.append(at)
+        opened[tag] += 1
+
+    def leave(block: Block) -> None:
+        nonlocal at
+        while at is not block.parent:
+            opened[at.tag] -= 1
+            at = at.parent
+
     for m in TOKEN.finditer(html):
         if m.start() > done:
             add(html[done : m.start()], done)
@@ -116,38 +133,34 @@ def read_page(html: str) -> list[Block]:
             if m[2]:
                 open_one = innermost(name)
                 if open_one is not top:  # all blocks since then are inside
-                    at = open_one.parent
+                    leave(open_one)
                     at.children.pop()
                     del blocks[open_one.at :]
                     fresh, in_link, muted = open_one.before
             elif not m[4].endswith("/"):
-                at = Block(name, at, set(), len(blocks))
+                enter(name, set())
                 at.before = fresh, in_link, muted
-                at.parent.children.append(at)
-                blocks.append(at)
                 fresh = muted = True
         elif name not in BLOCKS:
             continue
         elif m[2]:
             open_one = innermost(name)
             if open_one is not top:
-                at = open_one.parent
+                leave(open_one)
             fresh, in_link, muted = True, False, False
         elif name != "body":
             if at.tag == "p":
-                at = at.parent
+                leave(at)
             like = CLOSED_BY_LIKE.get(name)
             if like and CLOSED_BY_LIKE.get(at.tag) == like:
-                at = at.parent
+                leave(at)
             fresh, in_link, muted = True, False, False
             if name != "hr":
                 tokens = {name}
                 if m[4]:
                     for found in ATTRIBUTE.findall(m[4]):
                         tokens.update(NAME_PART.findall("".join(found).lower()))
-                at = Block(name, at, tokens, len(blocks))
-                at.parent.children.append(at)
-                blocks.append(at)
+                enter(name, tokens)
     add(html[done:], done)
     for b in reversed(blocks):
         b.size += b.own

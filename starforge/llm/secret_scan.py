@@ -41,14 +41,15 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 class CharacterClass(NamedTuple):
     runs: re.Pattern
+    needed: tuple[re.Pattern, ...]
     window: int
     bits: float
 
 
 #: Ordinary words stay below these thresholds: a run needs letters and digits mixed.
 CLASSES = (
-    CharacterClass(re.compile(r"(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{24,}"), 24, 3.2),
-    CharacterClass(re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"), 20, 3.8),
+    CharacterClass(re.compile(r"[0-9A-F]{24,}"), (re.compile("[0-9]"), re.compile("[A-F]")), 24, 3.2),
+    CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]{20,}"), (re.compile("[0-9]"),), 20, 3.8),
 )
 
 #: Random by nature, yet public: UUIDs, and names of files, pages or packages with words in them.
@@ -103,9 +104,9 @@ def find_secrets(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[t
     if any(hint in lowered for hint in ASSIGNED_HINTS):
         spans += [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[2]) >= MIN_VALUE]
     random = []
-    for runs, window, bits in CLASSES:
+    for runs, needed, window, bits in CLASSES:
         for m in runs.finditer(text):
-            if not any(a.fullmatch(m[0]) for a in allowed):
+            if all(n.search(m[0]) for n in needed) and not any(a.fullmatch(m[0]) for a in allowed):
                 random += [(m.start() + start, m.start() + end) for start, end in random_parts(m[0], window, bits)]
     if random:
         known = joined(s[1:] for s in spans)
