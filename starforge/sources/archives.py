@@ -109,6 +109,7 @@ def _records_batch(rows: list[tuple[str, str, int, list]]) -> pa.RecordBatch:
 
 
 def _member_records(archive: zipfile.ZipFile, name: str) -> Iterator[tuple[int, list]]:
+    """The header's names, without values, as number 0, then each numbered record."""
     with archive.open(name) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
         csv.field_size_limit(sys.maxsize)  # a field may be as long as its archive
@@ -125,12 +126,15 @@ def _member_records(archive: zipfile.ZipFile, name: str) -> Iterator[tuple[int,
                         header.append(h)
                 width = len(fields)
                 positions = {h: fields.index(h) for h in header}
+                yield 0, [(h, None) for h in header]
                 continue
             number += 1
             if len(fields) > width:
                 raise ValueError(f"{name}, row {number}: {len(fields)} fields under a header of {width}")
             padded = fields + [None] * (width - len(fields)) if len(fields) < width else fields
             yield number, [(h, padded[i]) for h, i in positions.items()]
+        if header is None:
+            yield 0, []
 
 
 def _expand(wanted: frozenset[str] | None, with_entries: bool):
@@ -145,10 +149,9 @@ def _expand(wanted: frozenset[str] | None, with_entries: bool):
                     continue
                 if wanted is not None and name not in wanted:
                     continue
-                if with_entries:
-                    pending.append((path, name, 0, None))
                 for number, record in _member_records(archive, name):
-                    pending.append((path, name, number, record))
+                    if number or with_entries:
+                        pending.append((path, name, number, record))
                     if len(pending) >= BATCH_ROWS:
                         yield _records_batch(pending)
                         pending = []
@@ -163,8 +166,9 @@ def records(archives: DataFrame, only: tuple[str, ...] | None = None, with_entri
     One row per record: path, member, row_number (1-based, header excluded)
     and the record as a map from header name to field text. ``only`` limits
     the members by exact name, e.g. ``("games.csv",)``. ``with_entries`` adds
-    rows numbered 0 without a record: one for each member, and one without a
-    member for the archive, so that those without data show as well.
+    rows numbered 0: one for each member, whose record has the header's names
+    without values, and one without member and record for the archive, so that
+    those without data show as well.
     """
     wanted = frozenset(only) if only else None
     return archives.select("path", "content").mapInArrow(_expand(wanted, with_entries), RECORD_SCHEMA)
