@@ -40,6 +40,8 @@ SKETCH, LISTED = 48, 8
 SURE = 0.45
 #: Sets of one list that meet in a task, at most about twice as many; and shingles compared at a time.
 BLOCK, COLUMNS = 1_000, 4_096
+#: Sets of short lists that a task looks at together, about.
+SHARED = 100
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -126,8 +128,9 @@ def links_in_lists(listed: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     placed = listed.join(lengths, "value").withColumn("parts", parts).withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    # short lists share tasks' calls; a long one has a call for each pair of its parts
-    call = F.when(F.col("parts") > 1, F.col("value")).otherwise(F.pmod("value", F.lit(4_099)))
+    # short lists share tasks' calls, which grow in number with the rows; a long one has a call for each pair of its parts
+    calls = 1 + listed.count() // SHARED
+    call = F.when(F.col("parts") > 1, F.col("value")).otherwise(F.pmod("value", F.lit(calls)))
     placed = placed.select("value", "id", "group", "shingles", call.alias("call"),
                            F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
 
