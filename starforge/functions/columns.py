@@ -37,8 +37,9 @@ UNICODE_WHITESPACE: str = (
 # exports do ("2", "2.0").
 WHOLE_TEXT = r"^[0-9]+(\.0)?\z"
 SIGNED_WHOLE_TEXT = r"^-?[0-9]+(\.0+)?\z"
-# An ISO calendar date, optionally followed by a time of day.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?\z"
+# An ISO calendar date, optionally followed by a time of day with seconds, their fraction and an offset.
+ISO_DATE_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                 r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z")
 
 
 def _col(c: str | Column) -> Column:
@@ -120,8 +121,8 @@ def goals_from(df_type: T.DataType, c: str | Column, what: str = "goals", *, cle
 def iso_date(c: str | Column, what: str = "date", *, cleaned: bool = False) -> Column:
     """ISO date text to DATE, dropping a time of day; invalid text fails the job.
 
-    A missing token is NULL. ``2020-02-30`` or ``01/02/2020`` raise an error
-    rather than becoming NULL or a guessed date.
+    A missing token is NULL. ``2020-02-30``, ``01/02/2020`` or ``2020-02-03 25:00``
+    raise an error rather than becoming NULL or a guessed date.
     """
     t = _col(c) if cleaned else null_if_missing(c)
     value = F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
