@@ -54,8 +54,7 @@ def merged_games(games: DataFrame, updates: DataFrame) -> DataFrame:
     """Raw games with the feed applied: newest versions replace or add games, deletes remove them.
 
     Games the feed does not mention pass through unchanged. The anti join is
-    on the feed's distinct game ids only, broadcast when a row-count check
-    shows they are few.
+    on the feed's distinct game ids only.
     """
     latest = latest_versions(updates)
     touched = latest.select("game_id")

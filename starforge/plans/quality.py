@@ -55,8 +55,8 @@ def unknown_references(used: DataFrame, listed: DataFrame) -> DataFrame:
 def _flag(df: DataFrame, unknown: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``key`` is one of the ``unknown`` ids.
 
-    The unknown ids are few in a healthy export, so they are broadcast after a
-    row-count check; a large set falls back to a shuffle join.
+    The unknown ids are few in a healthy export; Spark broadcasts them if their
+    size allows it.
     """
     marked = unknown.withColumn(flag, F.lit(True))
     return df.join(marked, df[key] == marked["_ref"], "left").drop("_ref").fillna(False, subset=[flag])
