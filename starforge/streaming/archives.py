@@ -5,8 +5,8 @@ table arrive as micro-batches; each batch runs the batch ingest
 (``starforge.plans.ingest.ingest``) with a working folder fixed by the batch
 id, so a batch that runs again after a restart finishes the same run rather
 than starting another. The manifest keeps an archive from being staged twice
-even when the source lists it again. The cumulative report of staged members
-is committed once per batch.
+even when the source lists it again. Each batch's report of staged members lies
+in its working folder.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starforge.plans import ingest
 from starforge.session import new_work_dir
 from starforge.sources.tables import read_table
-from starforge.streaming.snapshots import EpochLog
+from starforge.streaming.feed import run_available
 
 
 def landing_folder_stream(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
@@ -39,38 +39,18 @@ def archive_table_stream(spark: SparkSession, folder: str, name: str = "landing_
     return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
 
 
-def ingest_sink(spark: SparkSession, report: EpochLog, manifest_dir: str, stage_dir: str, root: str):
+def run_archive_ingest(spark: SparkSession, archives: DataFrame, manifest_dir: str, stage_dir: str,
+                       root: str) -> DataFrame:
+    """Stage every new archive of the stream; return (path, member, row_count) of all members staged so far."""
     def sink(batch: DataFrame, epoch: int) -> None:
-        if report.is_committed(epoch):
-            return
-        staged = ingest.ingest(spark, batch, manifest_dir, stage_dir, os.path.join(root, "runs", str(epoch)))
-        report.write(staged, epoch)
-        report.commit(epoch)
-    return sink
-
+        ingest.ingest(spark, batch, manifest_dir, stage_dir, os.path.join(root, "runs", str(epoch)))
 
-def run_archive_ingest(spark: SparkSession, archives: DataFrame, manifest_dir: str, stage_dir: str,
-                       root: str) -> EpochLog:
-    """Stage every new archive of the stream; return the log of staged members."""
-    report = EpochLog(spark, os.path.join(root, "report"), spark.createDataFrame([], ingest.REPORT_SCHEMA).schema)
-    q = (archives.writeStream.foreachBatch(ingest_sink(spark, report, manifest_dir, stage_dir, root))
-         .option("checkpointLocation", os.path.join(root, "checkpoint"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return report
+    run_available(archives, "append", sink, root)
+    return spark.read.schema(ingest.REPORT_SCHEMA).parquet(os.path.join(root, "runs", "*", "report"))
 
 
 def stream_archive_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-ingest")
     manifest_dir = os.path.join(root, "manifest")
     ingest.copy_manifest(spark, read_table(spark, base_dir, "ingest_manifest"), manifest_dir)
-    report = run_archive_ingest(spark, archive_table_stream(spark, base_dir), manifest_dir,
-                                os.path.join(root, "stage"), root)
-    return staged_members(report)
-
-
-def staged_members(report: EpochLog) -> DataFrame:
-    """(path, member, row_count) of every member staged by the committed batches."""
-    return report.changes().drop("_epoch")
+    return run_archive_ingest(spark, archive_table_stream(spark, base_dir), manifest_dir, os.path.join(root, "stage"), root)

@@ -1,21 +1,22 @@
 """Structured Streaming over the match change feed.
 
-The feed is read as a stream of Parquet files. Per-game state lives in
-Spark's state store: ``max(struct(updated_at, ...))`` grouped by game keeps
-the newest version of each game, so a late or repeated row never replaces a
-newer one and the order or batching of arrival does not matter. Queries run
-in update mode and hand each micro-batch's changed games to a
-``foreachBatch`` sink. Per-game results are change logs (``snapshots.EpochLog``):
-a batch writes only the games it changed, committed under its batch id, and
-readers take the newest row per game; small tallies keep one full version per
-batch (``snapshots.EpochTable``). Progress and state are kept in the query's
-checkpoint, so a restart continues where it stopped without losing or
-repeating a row.
+The feed is read as a stream of Parquet files. What a job must remember is in
+Spark's state store: ``max(struct(updated_at, ...))`` grouped by game keeps the
+newest version of each game, so a late or repeated row never replaces a newer
+one and the order or batching of arrival does not matter. Progress and state
+are kept in the query's checkpoint; a restart continues where it stopped.
+
+Results are ordinary Parquet tables. Where they hold a row per game, each
+micro-batch writes the games it changed to its own partition, ``batch=<id>``, so
+a batch that runs again after a stop overwrites its own rows and nothing else;
+``newest_rows`` takes a game's last one. Small tallies are replaced whole.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,24 +27,7 @@ from starforge.plans import natural_star
 from starforge.plans.changefeed import DELETE_OP, GAME_COLUMNS
 from starforge.session import new_work_dir
 from starforge.sources import inputs
-from starforge.sources.tables import read_table, table_path
-from starforge.streaming.snapshots import EpochLog, EpochTable
-
-LATEST_SCHEMA = T.StructType([
-    T.StructField("game_id", T.LongType()),
-    T.StructField("competition_id", T.StringType()),
-    T.StructField("season", T.IntegerType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("home_club_id", T.LongType()),
-    T.StructField("away_club_id", T.LongType()),
-    T.StructField("home_club_goals", T.IntegerType()),
-    T.StructField("away_club_goals", T.IntegerType()),
-    T.StructField("updated_at", T.TimestampType()),
-    T.StructField("deleted", T.BooleanType()),
-])
-COUNTS_SCHEMA = "competition_id string, season int, result string, games bigint"
-VOLUME_SCHEMA = "window_start timestamp, source string, rows bigint"
-
+from starforge.sources.tables import read_table
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "game_updates*.parquet",
                 files_per_batch: int | None = None, schema: T.StructType | None = None) -> DataFrame:
@@ -67,172 +51,102 @@ def newest_versions(feed: DataFrame) -> DataFrame:
 
 
 def typed_versions(versions: DataFrame) -> DataFrame:
-    """Raw newest versions to typed rows with a ``deleted`` flag (LATEST_SCHEMA)."""
+    """Raw newest versions to typed rows with ``updated_at`` and a ``deleted`` flag."""
     typed = inputs.typed_games(versions, keep=("updated_at", "op"))
     return typed.select(*GAME_COLUMNS, "updated_at", (F.col("op") == DELETE_OP).alias("deleted"))
 
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-
-
-# ---- latest state of every game -------------------------------------------
-
-# Batches between compactions of a change log (see EpochLog.compact).
-COMPACT_EVERY = 50
-
-
-def _maybe_compact(log: EpochLog, epoch: int, key: str, order: tuple[str, ...], every: int) -> None:
-    if every and epoch > 0 and epoch % every == 0:
-        log.compact(key, order)
+def run_available(rows: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], root: str) -> None:
+    """Give all rows that have arrived to ``sink`` and stop; ``root`` holds the progress."""
+    (rows.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", os.path.join(root, "checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def latest_state_sink(state: EpochLog, compact_every: int = COMPACT_EVERY):
-    """foreachBatch sink: log the batch's newest versions of the games it changed."""
+def batch_partition(table: str, rows: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A sink that writes ``rows`` of each micro-batch to the batch's own partition of ``table``."""
     def sink(batch: DataFrame, epoch: int) -> None:
-        if state.is_committed(epoch):
-            return
-        state.write(typed_versions(batch), epoch)
-        state.commit(epoch)
-        _maybe_compact(state, epoch, "game_id", ("updated_at", "_epoch"), compact_every)
+        rows(batch).write.mode("overwrite").parquet(os.path.join(table, f"batch={epoch}"))
     return sink
 
 
-def run_latest_state(spark: SparkSession, feed: DataFrame, root: str) -> EpochLog:
-    """Process the available feed into the latest-state log under ``root``."""
-    state = EpochLog(spark, os.path.join(root, "latest"), LATEST_SCHEMA)
-    writer = newest_versions(feed).writeStream.outputMode("update").foreachBatch(latest_state_sink(state))
-    _run(writer, os.path.join(root, "checkpoint"))
-    return state
+def newest_rows(table: DataFrame, order: str) -> DataFrame:
+    """The row of each game that is greatest in ``order``, without deleted games."""
+    rest = [c for c in table.columns if c not in ("game_id", "batch")]
+    newest = table.groupBy("game_id").agg(F.max_by(F.struct(*rest), order).alias("v")).select("game_id", "v.*")
+    return newest.where(~F.col("deleted")).drop("deleted")
 
 
-def current_state(state: EpochLog) -> DataFrame:
-    """The newest logged version of every game, deletes included (as ``deleted`` = true)."""
-    return state.newest("game_id", order=("updated_at", "_epoch"))
-
+# ---- latest state of every game -------------------------------------------
 
-def live_games(state: EpochLog) -> DataFrame:
-    return current_state(state).where(~F.col("deleted")).drop("deleted")
+def run_latest_state(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Process what has arrived of the feed; return the current version of every game."""
+    table = os.path.join(root, "latest")
+    run_available(newest_versions(feed), "update", batch_partition(table, typed_versions), root)
+    return newest_rows(spark.read.parquet(table), "updated_at")
 
 
 def stream_game_updates_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "stream-latest")
-    state = run_latest_state(spark, feed_stream(spark, base_dir), root)
-    return live_games(state)
+    return run_latest_state(spark, feed_stream(spark, base_dir), new_work_dir(spark, "stream-latest"))
 
 
 # ---- natural fact kept current from the stream ----------------------------
 
-FACT_SCHEMA = T.StructType([
-    T.StructField("game_id", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("season", T.StringType()), T.StructField("competition_id", T.StringType()),
-    T.StructField("home_club_id", T.StringType()), T.StructField("away_club_id", T.StringType()),
-    T.StructField("home_club_goals", T.IntegerType()), T.StructField("away_club_goals", T.IntegerType()),
-    T.StructField("result", T.StringType()),
-])
-
+def fact_sink(games: DataFrame, table: str) -> Callable[[DataFrame, int], None]:
+    """A sink that writes the fact rows of changed games; the first batch adds all other games."""
+    def changed_facts(batch: DataFrame) -> DataFrame:
+        return natural_star.fact_matches(typed_versions(batch), keep=("deleted",))
 
-FACT_LOG_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("deleted", T.BooleanType())])
+    def all_facts(batch: DataFrame) -> DataFrame:
+        changed = changed_facts(batch)
+        start = natural_star.fact_matches(inputs.typed_games(games)).withColumn("deleted", F.lit(False))
+        return changed.unionByName(start.join(changed.select("game_id"), "game_id", "left_anti"))
 
-
-def fact_upsert_sink(fact: EpochLog, compact_every: int = COMPACT_EVERY):
-    """foreachBatch sink: log the changed games' new fact rows (or their deletion)."""
     def sink(batch: DataFrame, epoch: int) -> None:
-        if fact.is_committed(epoch):
-            return
-        changed = typed_versions(batch)
-        fact.write(natural_star.fact_matches(changed, keep=("deleted",)), epoch)
-        fact.commit(epoch)
-        _maybe_compact(fact, epoch, "game_id", ("_epoch",), compact_every)
+        batch_partition(table, all_facts if epoch == 0 else changed_facts)(batch, epoch)
     return sink
 
 
-def run_fact_upsert(spark: SparkSession, games: DataFrame, feed: DataFrame, root: str) -> EpochLog:
-    """Start the fact from ``games`` and merge the streamed feed into it batch by batch."""
-    fact = EpochLog(spark, os.path.join(root, "fact_matches"), FACT_LOG_SCHEMA)
-    fact.initialise(natural_star.fact_matches(inputs.typed_games(games)).withColumn("deleted", F.lit(False)))
-    writer = newest_versions(feed).writeStream.outputMode("update").foreachBatch(fact_upsert_sink(fact))
-    _run(writer, os.path.join(root, "checkpoint"))
-    return fact
-
-
-def current_fact(fact: EpochLog) -> DataFrame:
-    """The fact as of the last committed batch: newest row per game, deleted games left out."""
-    return fact.newest("game_id").where(~F.col("deleted")).drop("deleted")
+def run_fact_upsert(spark: SparkSession, games: DataFrame, feed: DataFrame, root: str) -> DataFrame:
+    """Merge what has arrived of the feed into the match fact that starts from ``games``; return the fact."""
+    table = os.path.join(root, "fact_matches")
+    run_available(newest_versions(feed), "update", fact_sink(games, table), root)
+    return newest_rows(spark.read.parquet(table), "batch")
 
 
 def stream_fact_matches_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "stream-fact")
-    fact = run_fact_upsert(spark, read_table(spark, base_dir, "games"),
-                           feed_stream(spark, base_dir), root)
-    return current_fact(fact)
+    return run_fact_upsert(spark, read_table(spark, base_dir, "games"), feed_stream(spark, base_dir),
+                           new_work_dir(spark, "stream-fact"))
 
 
-# ---- result tallies that follow each game's current version ---------------
-
-def _group(df: DataFrame) -> DataFrame:
-    return df.select(
-        "game_id", "competition_id", "season",
-        C.match_result("home_club_goals", "away_club_goals").alias("result"), "deleted",
-    )
+# ---- tallies, replaced whole by every batch ---------------------------------
 
+def run_tally(spark: SparkSession, rows: DataFrame, tally: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
+    """After each batch, store ``tally`` of the streaming aggregate ``rows`` as it then stands."""
+    table = os.path.join(root, "tally")
 
-def result_counts_sink(state: EpochLog, counts: EpochTable):
-    """foreachBatch sink: move each changed game from its old tally group to its new one."""
-    keys = ["competition_id", "season", "result"]
+    def sink(state: DataFrame, epoch: int) -> None:
+        tally(state).write.mode("overwrite").parquet(table)
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        if counts.is_committed(epoch):
-            return
-        changed = typed_versions(batch)
-        changed_ids = changed.select("game_id")
-        previous = state.changes(before=epoch).join(changed_ids, "game_id", "left_semi")
-        old = _group(EpochLog.newest_of(previous, "game_id", ("updated_at", "_epoch"), LATEST_SCHEMA))
-        new = _group(changed)
-        deltas = (
-            old.where(~F.col("deleted")).select(*keys, F.lit(-1).alias("d"))
-            .unionByName(new.where(~F.col("deleted")).select(*keys, F.lit(1).alias("d")))
-            .groupBy(*keys).agg(F.sum("d").alias("d"))
-        )
-        previous_counts = counts.before(epoch)
-        d = deltas.select(*[F.col(k).alias(f"_d_{k}") for k in keys], "d")
-        on = [previous_counts[k].eqNullSafe(d[f"_d_{k}"]) for k in keys]
-        merged = (
-            previous_counts.join(d, on, "full")
-            .select(*[F.coalesce(F.col(k), F.col(f"_d_{k}")).alias(k) for k in keys],
-                    (F.coalesce("games", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("games"))
-            .where(F.col("games") > 0)
-        )
-        state.write(changed, epoch)
-        counts.write(merged, epoch)
-        state.commit(epoch)
-        counts.commit(epoch)
-        _maybe_compact(state, epoch, "game_id", ("updated_at", "_epoch"), COMPACT_EVERY)
-    return sink
+    run_available(rows, "complete", sink, root)
+    return spark.read.parquet(table)
 
 
-def run_result_counts(spark: SparkSession, feed: DataFrame, root: str) -> EpochTable:
-    state = EpochLog(spark, os.path.join(root, "latest"), LATEST_SCHEMA)
-    counts = EpochTable(spark, os.path.join(root, "counts"), _schema(spark, COUNTS_SCHEMA))
-    writer = newest_versions(feed).writeStream.outputMode("update").foreachBatch(result_counts_sink(state, counts))
-    _run(writer, os.path.join(root, "checkpoint"))
-    return counts
+def result_counts(versions: DataFrame) -> DataFrame:
+    """Games per competition, season and result, deleted ones left out."""
+    live = typed_versions(versions).where(~F.col("deleted"))
+    result = C.match_result("home_club_goals", "away_club_goals").alias("result")
+    return live.groupBy("competition_id", "season", result).agg(F.count(F.lit(1)).alias("games"))
 
 
-def _schema(spark: SparkSession, ddl: str) -> T.StructType:
-    return spark.createDataFrame([], ddl).schema
+def run_result_counts(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Results over the current version of every game: a corrected game moves to its new group."""
+    return run_tally(spark, newest_versions(feed), result_counts, root)
 
 
 def stream_result_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "stream-counts")
-    return run_result_counts(spark, feed_stream(spark, base_dir), root).current()
+    return run_result_counts(spark, feed_stream(spark, base_dir), new_work_dir(spark, "stream-counts"))
 
 
-# ---- hourly arrival volume --------------------------------------------------
-
 def hourly_volume(feed: DataFrame) -> DataFrame:
     """Streaming count of all feed rows per arrival hour and source, however late or unordered.
 
@@ -245,27 +159,12 @@ def hourly_volume(feed: DataFrame) -> DataFrame:
     )
 
 
-def volume_sink(volume: EpochTable):
-    def sink(batch: DataFrame, epoch: int) -> None:
-        if volume.is_committed(epoch):
-            return
-        previous = volume.before(epoch)
-        kept = previous.join(batch.select("window_start", "source"), ["window_start", "source"], "left_anti")
-        volume.write(kept.unionByName(batch), epoch)
-        volume.commit(epoch)
-    return sink
-
-
-def run_hourly_volume(spark: SparkSession, feed: DataFrame, root: str) -> EpochTable:
-    volume = EpochTable(spark, os.path.join(root, "volume"), _schema(spark, VOLUME_SCHEMA))
-    writer = hourly_volume(feed).writeStream.outputMode("update").foreachBatch(volume_sink(volume))
-    _run(writer, os.path.join(root, "checkpoint"))
-    return volume
+def run_hourly_volume(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    return run_tally(spark, hourly_volume(feed), lambda volume: volume, root)
 
 
 def hourly_update_volume_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "stream-volume")
-    return run_hourly_volume(spark, feed_stream(spark, base_dir), root).current()
+    return run_hourly_volume(spark, feed_stream(spark, base_dir), new_work_dir(spark, "stream-volume"))
 
 
 # ---- latest state with an event-time watermark -----------------------------
@@ -289,42 +188,35 @@ def within_watermark(feed: DataFrame, delay: str = "3 days") -> DataFrame:
     )
 
 
-def newest_merge_sink(state: EpochLog):
-    """foreachBatch sink: log each game's newest version in the batch; readers keep the newest overall."""
-    values = [c for c in GAME_COLUMNS if c != "game_id"]
+def newest_in_batch(batch: DataFrame) -> DataFrame:
+    """The newest version of each game among a batch's rows, typed."""
+    return typed_versions(newest_versions(batch))
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        if state.is_committed(epoch):
-            return
-        candidates = typed_versions(
-            batch.groupBy("game_id").agg(F.max(F.struct("updated_at", "op", *values)).alias("v"))
-            .select("game_id", "v.*")
-        )
-        state.write(candidates, epoch)
-        state.commit(epoch)
-        _maybe_compact(state, epoch, "game_id", ("updated_at", "_epoch"), COMPACT_EVERY)
-    return sink
 
+def run_latest_with_watermark(spark: SparkSession, feed: DataFrame, root: str, delay: str = "3 days") -> DataFrame:
+    """Like ``run_latest_state``, but without rows that arrive behind the watermark."""
+    table = os.path.join(root, "latest")
+    run_available(within_watermark(feed, delay), "append", batch_partition(table, newest_in_batch), root)
+    return newest_rows(spark.read.parquet(table), "updated_at")
 
-def run_latest_with_watermark(spark: SparkSession, feed: DataFrame, root: str, delay: str = "3 days") -> EpochLog:
-    state = EpochLog(spark, os.path.join(root, "latest"), LATEST_SCHEMA)
-    writer = within_watermark(feed, delay).writeStream.outputMode("append").foreachBatch(newest_merge_sink(state))
-    _run(writer, os.path.join(root, "checkpoint"))
-    return state
 
+def run_deliveries(spark: SparkSession, feed: DataFrame, root: str, days: int = 14, deliveries: int = 12) -> DataFrame:
+    """``run_latest_with_watermark`` over a stored feed, in the order in which its rows arrived.
 
-def replay_by_arrival(feed: DataFrame, folder: str, batches: int = 8) -> None:
-    """Store the feed as files with equal numbers of rows, the first arrivals in the oldest file."""
-    arrived = F.unix_micros("received_at").cast("double")
-    cuts = feed.select(arrived.alias("t")).approxQuantile("t", [i / batches for i in range(1, batches)], 0.01)
-    edges = [-float("inf"), *cuts, float("inf")]
+    The last ``deliveries`` periods of ``days`` days are processed one after another, all rows
+    before them at once. A watermark moves between batches only, so in a single batch no row would
+    be late.
+    """
+    landing = os.path.join(root, "landing")
+    end = feed.agg(F.max("received_at")).first()[0]
+    edges = [None, *(end - timedelta(days=days * i) for i in reversed(range(deliveries + 1)))] if end else [None, None]
     for i, (after, until) in enumerate(zip(edges, edges[1:])):
-        feed.where((arrived > after) & (arrived <= until)).coalesce(1).write.parquet(
-            os.path.join(folder, f"game_updates-{i:03d}.parquet"))
+        rows = feed if until is None else feed.where(F.col("received_at") <= F.lit(until))
+        rows = rows if after is None else rows.where(F.col("received_at") > F.lit(after))
+        rows.write.mode("overwrite").parquet(os.path.join(landing, f"game_updates-{i:03d}.parquet"))
+        latest = run_latest_with_watermark(spark, feed_stream(spark, landing, schema=feed.schema), root)
+    return latest
 
 
 def stream_late_updates_watermark_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "stream-watermark")
-    replay_by_arrival(read_table(spark, base_dir, "game_updates"), os.path.join(root, "arrivals"))
-    feed = feed_stream(spark, os.path.join(root, "arrivals"), files_per_batch=1)
-    return live_games(run_latest_with_watermark(spark, feed, root))
+    return run_deliveries(spark, read_table(spark, base_dir, "game_updates"), new_work_dir(spark, "stream-watermark"))

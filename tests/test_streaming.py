@@ -6,14 +6,16 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows
 from starforge.plans import changefeed, ingest, natural_star
 from starforge.plans import quality
 from starforge.sources import inputs
 from starforge.sources.tables import read_table
-from starforge.streaming import archives, feed
+from starforge.streaming import archives, feed, lateness
 
 
 def split_feed(spark, base, folder, parts=6, seed=3):
@@ -45,33 +47,35 @@ def bag(df):
 def test_latest_state_equals_batch_over_shuffled_batches_and_a_restart(spark, odd, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     files, schema = split_feed(spark, odd, os.path.join(tmp_dir, "split"))
-    land(files[:3], landing)
     root = os.path.join(tmp_dir, "job")
-    first = feed.run_latest_state(spark, feed.feed_stream(spark, landing, files_per_batch=1, schema=schema), root)
-    before = bag(feed.live_games(first))
-    # Fold the first batches into a base version; reads must not change.
-    first.compact("game_id", order=("updated_at", "_epoch"))
-    assert bag(feed.live_games(first)) == before
-    land(files[3:], landing)
-    state = feed.run_latest_state(spark, feed.feed_stream(spark, landing, files_per_batch=1, schema=schema), root)
-    assert len(state.committed()) == len(files)
-    want = changefeed.current_games(read_table(spark, odd, "game_updates"))
-    assert bag(feed.live_games(state)) == bag(want)
-
-
-def test_replayed_batch_changes_nothing(spark, sf001, tmp_dir):
-    state = feed.EpochLog(spark, os.path.join(tmp_dir, "latest"), feed.LATEST_SCHEMA)
-    sink = feed.latest_state_sink(state)
-    batch = changefeed.latest_versions(read_table(spark, sf001, "game_updates"))
-    sink(batch, 0)
-    first = bag(feed.live_games(state))
-    sink(batch, 0)
-    assert bag(feed.live_games(state)) == first and state.committed() == [0]
-    # A batch that stopped after writing part of its rows but before committing runs again.
-    state.write(feed.typed_versions(batch).limit(1), 1)
-    assert bag(feed.live_games(state)) == first
-    sink(batch, 1)
-    assert bag(feed.live_games(state)) == first and state.committed() == [0, 1]
+    for part in (files[:3], files[3:]):
+        land(part, landing)
+        latest = feed.run_latest_state(spark, feed.feed_stream(spark, landing, files_per_batch=1, schema=schema), root)
+    assert len([f for f in os.listdir(os.path.join(root, "latest")) if f.startswith("batch=")]) == len(files)
+    assert bag(latest) == bag(changefeed.current_games(read_table(spark, odd, "game_updates")))
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, sf001, tmp_dir):
+    versions = changefeed.latest_versions(read_table(spark, sf001, "game_updates"))
+    table = os.path.join(tmp_dir, "latest")
+    sink = feed.batch_partition(table, feed.typed_versions)
+    sink(versions, 0)
+    first = bag(feed.newest_rows(spark.read.parquet(table), "updated_at"))
+    sink(versions.limit(1), 1)  # stopped after some of its rows
+    for epoch in (0, 1, 1):
+        sink(versions, epoch)
+        assert bag(feed.newest_rows(spark.read.parquet(table), "updated_at")) == first
+    assert spark.read.parquet(table).count() == 2 * versions.count()
+
+
+def test_first_batch_of_the_fact_runs_again(spark, sf001, tmp_dir):
+    games, updates = (read_table(spark, sf001, name) for name in ("games", "game_updates"))
+    table = os.path.join(tmp_dir, "fact")
+    sink = feed.fact_sink(games, table)
+    for _ in range(2):
+        sink(changefeed.latest_versions(updates), 0)
+    merged = natural_star.fact_matches(inputs.typed_games(changefeed.merged_games(games, updates)))
+    assert bag(feed.newest_rows(spark.read.parquet(table), "batch")) == bag(merged)
 
 
 def test_fact_upsert_and_result_counts_streams_equal_batch(spark, sf001, tmp_dir):
@@ -83,13 +87,13 @@ def test_fact_upsert_and_result_counts_streams_equal_batch(spark, sf001, tmp_dir
                                 os.path.join(tmp_dir, "fact"))
     updates = read_table(spark, sf001, "game_updates")
     merged = natural_star.fact_matches(inputs.typed_games(changefeed.merged_games(games, updates)))
-    assert bag(feed.current_fact(fact)) == bag(merged)
+    assert bag(fact) == bag(merged)
     counts = feed.run_result_counts(spark, feed.feed_stream(spark, landing, files_per_batch=1, schema=schema),
                                     os.path.join(tmp_dir, "counts"))
     latest = changefeed.current_games(updates)
     want = natural_star.fact_matches(latest).groupBy(
         "competition_id", F.col("season").cast("int").alias("season"), "result").agg(F.count(F.lit(1)).alias("games"))
-    assert bag(counts.current()) == bag(want)
+    assert bag(counts) == bag(want)
 
 
 def test_hourly_volume_stream_counts_every_row(spark, sf001, tmp_dir):
@@ -101,7 +105,7 @@ def test_hourly_volume_stream_counts_every_row(spark, sf001, tmp_dir):
     updates = read_table(spark, sf001, "game_updates")
     want = updates.groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "source").agg(
         F.count(F.lit(1)).alias("rows"))
-    assert bag(volume.current()) == bag(want)
+    assert bag(volume) == bag(want)
     assert quality.update_lag_report(updates).agg(F.sum("rows")).first()[0] == updates.count()
 
 
@@ -125,7 +129,7 @@ def test_watermark_drops_only_rows_older_than_it(spark, tmp_dir):
         os.rename(os.path.join(landing, f"batch{i}", part), os.path.join(landing, f"game_updates_{i}.parquet"))
     stream = feed.feed_stream(spark, landing, files_per_batch=1, schema=schema)
     state = feed.run_latest_with_watermark(spark, stream, os.path.join(tmp_dir, "job"), delay="1 day")
-    got = {r["game_id"]: (r["home_club_goals"], r["away_club_goals"]) for r in feed.live_games(state).collect()}
+    got = {r["game_id"]: (r["home_club_goals"], r["away_club_goals"]) for r in state.collect()}
     assert got == {1: (1, 0), 2: (3, 2)}
 
 
@@ -138,9 +142,9 @@ def test_archive_stream_stages_each_archive_once(spark, sf001, tmp_dir):
     batch = ingest.ingest(spark, read_table(spark, sf001, "landing_archives"),
                           _fresh_manifest(spark, sf001, tmp_dir),
                           os.path.join(tmp_dir, "stage2"), os.path.join(tmp_dir, "w2"))
-    assert bag(archives.staged_members(report)) == bag(batch)
+    assert bag(report) == bag(batch)
     again = archives.run_archive_ingest(spark, archives.archive_table_stream(spark, sf001), manifest_dir, stage_dir, root)
-    assert bag(archives.staged_members(again)) == bag(batch)
+    assert bag(again) == bag(batch)
     assert ingest.staged_records(spark, stage_dir).count() == sum(r["row_count"] for r in batch.collect())
 
 
@@ -150,14 +154,48 @@ def _fresh_manifest(spark, base, tmp_dir):
     return folder
 
 
-def test_compaction_every_batch_keeps_results(spark, sf001, tmp_dir):
-    files, schema = split_feed(spark, sf001, os.path.join(tmp_dir, "split"), parts=4)
+def test_late_rows_are_lost_behind_the_watermark(spark, sf001, tmp_dir):
+    updates = read_table(spark, sf001, "game_updates")
+    # Made-up correction of a game that arrives long after it was written, followed by one in time.
+    row = updates.where("op = 'upsert'").orderBy(F.desc("received_at")).limit(1)
+    end = updates.agg(F.max("received_at")).first()[0]
+    made = [row.withColumns({"game_id": F.lit(-n).cast("long"), "updated_at": F.lit(end - timedelta(days=age)),
+                             "received_at": F.lit(end - timedelta(hours=1))}) for n, age in ((1, 200), (2, 1))]
+    fed = updates.unionByName(made[0]).unionByName(made[1])
+    found = bag(feed.run_deliveries(spark, fed, os.path.join(tmp_dir, "job"), deliveries=3))
+    ids = {r[0] for r in found}
+    assert -2 in ids and -1 not in ids
+    assert ids <= {r[0] for r in bag(changefeed.current_games(fed))}
+
+
+def test_late_volume_ignores_the_order_of_files(spark, sf001, tmp_dir):
+    files, schema = split_feed(spark, sf001, os.path.join(tmp_dir, "split"), parts=3)
     landing = os.path.join(tmp_dir, "landing")
-    land(files, landing)
-    state = feed.EpochLog(spark, os.path.join(tmp_dir, "latest"), feed.LATEST_SCHEMA)
-    writer = feed.newest_versions(feed.feed_stream(spark, landing, files_per_batch=1, schema=schema)) \
-        .writeStream.outputMode("update").foreachBatch(feed.latest_state_sink(state, compact_every=1))
-    feed._run(writer, os.path.join(tmp_dir, "checkpoint"))
-    assert state._compactions()
-    want = changefeed.current_games(read_table(spark, sf001, "game_updates"))
-    assert bag(feed.live_games(state)) == bag(want)
+    for part in (files[:1], files[1:]):
+        land(part, landing)
+        stream = feed.feed_stream(spark, landing, files_per_batch=1, schema=schema)
+        volume = lateness.run_late_volume(spark, stream, os.path.join(tmp_dir, "job"))
+    assert volume.where("late_rows > 0").count() > 0
+    assert_same_rows(volume, sf001, lateness.LATE_VOLUME_SQL)
+
+
+def test_late_volume_equals_a_plain_scan(spark):
+    # Made-up arrivals, many within a second or an hour and some at the same instant.
+    rng = random.Random(5)
+    start = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    rows = []
+    for _ in range(400):
+        at = start + timedelta(hours=rng.choice([0, 0, 1, 30, 60]), seconds=rng.randrange(3), microseconds=rng.randrange(4))
+        rows.append((at, rng.choice(["live", None]), at - timedelta(hours=rng.choice([0, 1, 23, 24, 25, 50]))))
+    want = Counter()
+    for at, source, changed in rows:
+        earlier = [c for a, _, c in rows if a < at]
+        late = bool(earlier) and changed < max(earlier) - timedelta(hours=24)
+        hour = at.replace(minute=0, second=0, microsecond=0).timestamp()
+        want[hour, source, "rows"] += 1
+        want[hour, source, "late"] += late
+    table = spark.createDataFrame(rows, "received_at timestamp, source string, updated_at timestamp")
+    found = lateness.late_volume(lateness.same_times(table)).withColumn("at", F.unix_seconds("window_start")).collect()
+    got = Counter({(r["at"], r["source"], kind): r[column] for r in found for kind, column in (("rows", "rows"), ("late", "late_rows"))})
+    assert got == want and len(found) == len({key[:2] for key in want})
+    assert lateness.late_volume(lateness.same_times(table.limit(0))).count() == 0
