@@ -200,7 +200,7 @@ def run_latest_with_watermark(spark: SparkSession, feed: DataFrame, root: str, d
     return newest_rows(spark.read.parquet(table), "updated_at")
 
 
-def run_deliveries(spark: SparkSession, feed: DataFrame, root: str, days: int = 14, deliveries: int = 12) -> DataFrame:
+def run_deliveries(spark: SparkSession, feed: DataFrame, root: str, days: int = 14, deliveries: int = 6) -> DataFrame:
     """``run_latest_with_watermark`` over a stored feed, in the order in which its rows arrived.
 
     The last ``deliveries`` periods of ``days`` days are processed one after another, all rows
