@@ -20,7 +20,7 @@ import os
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,19 +154,34 @@ def copy_manifest(spark: SparkSession, manifest: DataFrame, manifest_dir: str) -
     ).write.mode("errorifexists").partitionBy("run").parquet(manifest_dir)
 
 
-def latest_member_sources(archives: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """For each member name, the archive holding it with the greatest (modification_time, path)."""
-    listed = A.members(archives.select("path", "content")).where(
-        F.col("is_input") & F.col("member").isin(*names)
-    ).join(archives.select("path", "modification_time"), "path")
-    newest = F.max(F.struct("modification_time", "path")).alias("newest")
-    return listed.groupBy("member").agg(newest).select("member", F.col("newest.path").alias("path"))
+def newest_staged(spark: SparkSession, archives: DataFrame, stage_dir: str, names: tuple[str, ...]) -> dict[str, Row]:
+    """For each member name, the staged archive holding it with the greatest (modification_time, path)."""
+    held = staged_rows(spark, stage_dir).where((F.col("row_number") == 0) & F.col("member").isin(*names))
+    newest = F.max(F.struct("modification_time", "path", "archive")).alias("newest")
+    found = held.select("member", "path", "archive").join(archives.select("path", "modification_time"), "path")
+    return {row["member"]: row["newest"] for row in found.groupBy("member").agg(newest).collect()}  # a row per name
 
 
-def latest_inputs(archives: DataFrame, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    """Text columns of each named member taken from the newest archive that holds it."""
-    chosen = {row["member"]: row["path"] for row in latest_member_sources(archives, names).collect()}  # a row per name
-    return {name: A.records(archives.where(F.col("path") == F.lit(chosen.get(name))), only=(name,)) for name in names}
+def latest_inputs(spark: SparkSession, archives: DataFrame, stage_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Text columns of each named member, taken from the newest archive that holds it.
+
+    They come from the staged rows. Archives that were ingested elsewhere are staged first, if
+    they could be the newest.
+    """
+    staged = newest_staged(spark, archives, stage_dir, names)
+    known = staged_rows(spark, stage_dir).where("member IS NULL").select("path")
+    missing = archives.join(known, "path", "left_anti")
+    if len(staged) == len(names):
+        missing = missing.where(F.col("modification_time") >= F.lit(min(s["modification_time"] for s in staged.values())))
+    if not missing.select("path").isEmpty():
+        missing.select("path").write.parquet(listed := new_work_dir(spark, "unstaged"))
+        wanted = archives.select("path", "content").join(spark.read.parquet(listed), "path", "left_semi")
+        stage_archives(spark, wanted.repartition("path"), stage_dir)
+        staged = newest_staged(spark, archives, stage_dir, names)
+    rows = staged_records(spark, stage_dir)
+    return {name: rows.where((F.col("archive") == F.lit(staged[name]["archive"] if name in staged else None))
+                             & (F.col("path") == F.lit(staged[name]["path"] if name in staged else None))
+                             & (F.col("member") == name)) for name in names}
 
 
 def ingest_then_surrogate_star(spark: SparkSession, archives: DataFrame, manifest_dir: str, stage_dir: str,
@@ -179,7 +194,7 @@ def ingest_then_surrogate_star(spark: SparkSession, archives: DataFrame, manifes
     ingest(spark, archives, manifest_dir, stage_dir)
     wanted = {"games.csv": inputs.GAMES_COLUMNS, "clubs.csv": inputs.CLUBS_COLUMNS,
               "competitions.csv": inputs.COMPETITIONS_COLUMNS}
-    recs = latest_inputs(archives, tuple(wanted))
+    recs = latest_inputs(spark, archives, stage_dir, tuple(wanted))
     tables = {name: A.columns_from_records(recs[name], cols, name) for name, cols in wanted.items()}
     return pipelines.surrogate_star_etl(
         spark, database, tables["games.csv"], tables["clubs.csv"], tables["competitions.csv"]
