@@ -24,7 +24,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -49,6 +49,8 @@ JOINED = 60_000
 REMEMBERED = 300_000
 #: Tokens decoded at a time; the pieces are then joined.
 DECODED = 100_000
+#: Bytes of results that a worker holds before it passes them on.
+HELD = 1 << 20
 
 
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
@@ -155,6 +157,19 @@ def decode(ids: bytes | pa.Buffer, tokens: list[bytes]) -> bytes:
     return b"".join(b"".join(map(tokens.__getitem__, numbers[i : i + DECODED].tolist())) for i in range(0, len(numbers), DECODED))
 
 
+def passed_on(results: Iterable[bytes | None]) -> Iterator[pa.Array]:
+    """The results in arrays of about ``HELD`` bytes, so that a worker never holds those of all its rows at once."""
+    held, size = [], 0
+    for result in results:
+        held.append(result)
+        size += len(result or b"")
+        if size >= HELD:
+            yield pa.array(held, pa.binary())
+            held, size = [], 0
+    if held:
+        yield pa.array(held, pa.binary())
+
+
 def vocabulary(docs: DataFrame, path: str):
     """The file's lines, shared with all tasks; a vocabulary has a fixed size, about 1 MB."""
     return docs.sparkSession.sparkContext.broadcast([row[0] for row in docs.sparkSession.read.text(path).collect()])
@@ -168,7 +183,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(read_ranks(lines.value))
         for texts in batches:
-            yield pa.array([encoder.encode(text.as_py() or "") for text in texts], pa.binary())
+            yield from passed_on(encoder.encode(text.as_py() or "") for text in texts)
 
     return docs.select(F.col(id_col), encode(F.col(text_col)).alias("token_ids"))
 
@@ -184,6 +199,6 @@ def decoded(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> Col
         for token, rank in ranks.items():
             tokens[rank] = token
         for column in batches:
-            yield pa.array([decode(ids.as_buffer(), tokens) if ids.is_valid else None for ids in column], pa.binary())
+            yield from passed_on(decode(ids.as_buffer(), tokens) if ids.is_valid else None for ids in column)
 
     return decode_all(F.col(ids_col))

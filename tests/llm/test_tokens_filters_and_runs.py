@@ -58,6 +58,17 @@ def test_tokens_decode_to_the_text(spark, reference):
         assert np.frombuffer(bytes(r["token_ids"]), "<u4").tolist() == reference.encode_ordinary(text)
 
 
+def test_results_of_long_texts_are_passed_on_in_small_arrays(spark):
+    results = [b"x" * 300_000, None, b""] * 20
+    arrays = list(byte_bpe.passed_on(iter(results)))
+    assert [r for a in arrays for r in a.to_pylist()] == results
+    assert max(a.nbytes for a in arrays) < byte_bpe.HELD + 400_000
+    texts = ["word " * 60_000, None, "a b"] * 8  # one batch gives several arrays
+    rows = byte_bpe.encode_texts(documents(spark, texts).coalesce(1), RANKS)
+    back = rows.select("doc_id", byte_bpe.decoded(rows, RANKS).alias("back")).collect()
+    assert {r["doc_id"]: bytes(r["back"]).decode() for r in back} == {i: t or "" for i, t in enumerate(texts)}
+
+
 def brute_force_audit(texts, sources, labels):
     counts = Counter()
     for i, text in enumerate(texts):
