@@ -8,17 +8,20 @@ long sequence can be cut into pieces, summarised piece by piece in parallel
 and folded in order.
 
 ``longest_runs`` cuts each entity's sequence at a coarse key (for match
-histories, the calendar month): summaries are built per (entity, piece) with
+histories, the calendar year): summaries are built per (entity, piece) with
 a window and grouped counts, then the pieces of each entity (at most one per
-month) are folded in order. No entity's whole history is ever collected into
-one row or one task.
+year) are folded in order. No entity's whole history is ever collected into
+one row or one task, and tasks become more, not larger, as events do.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Events that one task sorts: some 50 MB.
+EVENTS_PER_TASK = 500_000
+
 
 def empty() -> Column:
     """Summary of an empty stretch (the identity of ``combine``)."""
@@ -50,48 +53,52 @@ def _fold(ordered: Column, field: str) -> Column:
     return F.aggregate(ordered, empty(), lambda acc, x: combine(acc, x[field]))
 
 
-def piece_summaries(events: DataFrame, entity: str, piece: str, order: list[str], ok: Column) -> DataFrame:
+def tasks_for(spark: SparkSession, events: int) -> int:
+    """How many tasks share so many events."""
+    return max(spark.sparkContext.defaultParallelism, -(-events // EVENTS_PER_TASK))
+
+
+def piece_summaries(events: DataFrame, entity: str, piece: str, order: list[str], ok: Column, tasks: int) -> DataFrame:
     """Summary of each (entity, piece) stretch, computed with one window and two aggregates.
 
     Within a piece, events are numbered by how many failures precede or are
     them (a running count ordered by ``order``); each count value starts a run
     of qualifying events, so the run lengths, the first and last runs and the
-    longest one follow from grouped counts. The window is partitioned by
-    (entity, piece), and both aggregates reuse that partitioning.
+    longest one follow from grouped counts. The events are dealt out once by
+    (entity, piece); the window and both aggregates reuse that partitioning.
     """
     upto = Window.partitionBy(entity, piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(entity, piece)
-    failed = (~ok).cast("long")
-    numbered = events.select(entity, piece, *order, ok.cast("long").alias("_ok"), failed.alias("_fail")).select(
-        entity, piece, "_ok", F.sum("_fail").over(upto).alias("_k"), F.sum("_fail").over(whole).alias("_total")
-    )
-    stretches = numbered.groupBy(entity, piece, "_k").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("_ok").alias("_run"), F.max("_total").alias("_total")
+    numbered = events.select(entity, piece, *order, ok.cast("long").alias("_ok")).repartition(tasks, entity, piece).select(
+        entity, piece, "_ok", F.sum(1 - F.col("_ok")).over(upto).alias("_k")
     )
+    stretches = numbered.groupBy(entity, piece, "_k").agg(F.count(F.lit(1)).alias("_rows"), F.sum("_ok").alias("_run"))
     return stretches.groupBy(entity, piece).agg(
         F.struct(
             F.sum("_rows").cast("long").alias("n"),
-            (F.max("_total") == 0).alias("all_ok"),
+            (F.max("_k") == 0).alias("all_ok"),
             F.sum(F.when(F.col("_k") == 0, F.col("_run")).otherwise(0)).cast("long").alias("head"),
-            F.sum(F.when(F.col("_k") == F.col("_total"), F.col("_run")).otherwise(0)).cast("long").alias("tail"),
+            F.max_by("_run", "_k").cast("long").alias("tail"),
             F.max("_run").cast("long").alias("best"),
         ).alias("s")
     )
 
 
-def longest_runs(events: DataFrame, entity: str, piece: str, order: str | list[str], ok: Column) -> DataFrame:
+def longest_runs(events: DataFrame, entity: str, piece: str, order: str | list[str], ok: Column,
+                 tasks: int | None = None) -> DataFrame:
     """Per entity: number of events and the longest run of consecutive ``ok`` events.
 
     Events are ordered by (``piece``, ``order``) within each entity; ``piece``
     is a coarse ordered key whose groups stay small (for match histories, a
-    club's calendar month). Piece summaries are folded per entity in piece
-    order; an entity has at most one piece per month, so the fold's input is
-    bounded by the calendar.
+    club's calendar year). Piece summaries are folded per entity in piece
+    order; an entity has at most one piece per year, so the fold's input is
+    bounded by the calendar. ``tasks`` share the events; without it, the
+    events are counted first to find how many are needed.
     """
     order = [order] if isinstance(order, str) else list(order)
-    per_piece = piece_summaries(events, entity, piece, order, ok)
+    tasks = tasks or tasks_for(events.sparkSession, events.count())
+    per_piece = piece_summaries(events, entity, piece, order, ok, tasks)
     per_entity = (
-        per_piece.groupBy(entity)
+        per_piece.repartition(tasks, entity).groupBy(entity)
         .agg(F.array_sort(F.collect_list(F.struct(piece, "s"))).alias("xs"))
         .select(entity, _fold(F.col("xs"), "s").alias("s"))
     )

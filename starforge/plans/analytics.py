@@ -238,9 +238,10 @@ def club_match_components(games: DataFrame) -> DataFrame:
 
 def club_unbeaten_runs(games: DataFrame) -> DataFrame:
     """Per club: scored matches and the longest run of consecutive matches without a defeat."""
-    sides = club_sides(scored_games(games)).withColumn("month", F.trunc("date", "month"))
-    result = runs.longest_runs(sides, "club_id", "month", ["date", "game_id"],
-                               F.col("goals_for") >= F.col("goals_against"))
+    sides = club_sides(scored_games(games)).withColumn("year", F.year("date"))
+    tasks = runs.tasks_for(games.sparkSession, 2 * games.count())  # far cheaper to count than the sides
+    result = runs.longest_runs(sides, "club_id", "year", ["date", "game_id"],
+                               F.col("goals_for") >= F.col("goals_against"), tasks)
     return result.select("club_id", F.col("events").alias("matches"), F.col("longest").alias("longest_unbeaten"))
 
 

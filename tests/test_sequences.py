@@ -81,3 +81,11 @@ def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
     found = graph.component_roots(graph.undirected_edges(pairs, "a", "b")).collect()
     assert {r["vertex"]: r["component"] for r in found} == {i: 1 for i in range(2, 1001)}
     assert len(rounds) <= 24
+
+
+def test_more_events_are_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runs, "EVENTS_PER_TASK", 10)
+    events = spark.range(1000).selectExpr("id % 7 AS club", "id div 100 AS day", "id AS game", "id % 5 > 0 AS ok")
+    found = runs.longest_runs(events, "club", "day", "game", F.col("ok"))
+    assert found.rdd.getNumPartitions() == 100
+    assert {r["longest"] for r in found.collect()} == {4}
