@@ -41,7 +41,7 @@ def archive_table_stream(spark: SparkSession, folder: str, name: str = "landing_
 
 def run_archive_ingest(spark: SparkSession, archives: DataFrame, manifest_dir: str, stage_dir: str,
                        root: str) -> DataFrame:
-    """Stage every new archive of the stream; return (path, member, row_count) of all members staged so far."""
+    """Stage every new archive of the stream; return the reports of all batches so far."""
     def sink(batch: DataFrame, epoch: int) -> None:
         ingest.ingest(spark, batch, manifest_dir, stage_dir, os.path.join(root, "runs", str(epoch)))
 
@@ -49,8 +49,14 @@ def run_archive_ingest(spark: SparkSession, archives: DataFrame, manifest_dir: s
     return spark.read.schema(ingest.REPORT_SCHEMA).parquet(os.path.join(root, "runs", "*", "report"))
 
 
+def staged_members(reports: DataFrame) -> DataFrame:
+    """(path, member, row_count) of every member that the reported batches staged."""
+    return reports.select("path", "member", "row_count")
+
+
 def stream_archive_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-ingest")
     manifest_dir = os.path.join(root, "manifest")
     ingest.copy_manifest(spark, read_table(spark, base_dir, "ingest_manifest"), manifest_dir)
-    return run_archive_ingest(spark, archive_table_stream(spark, base_dir), manifest_dir, os.path.join(root, "stage"), root)
+    return staged_members(run_archive_ingest(
+        spark, archive_table_stream(spark, base_dir), manifest_dir, os.path.join(root, "stage"), root))
